@@ -18,8 +18,14 @@ from textsieve.operators import features as fe
 from textsieve.operators import outputs as out
 from textsieve.operators import reports as rp
 from textsieve.operators import similarity as sim
+from textsieve import schemas
+from textsieve.plans import crawl as crawl_plan
 from textsieve.plans.dedup import DedupRun
+from textsieve.sources import jsonl, tables
+from textsieve.sources import manifest as mf
+from textsieve.sources import wet as wetsrc
 from textsieve.sources.catalog import read_table
+from textsieve.storage import scratch_path
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,3 +261,157 @@ def deduplicate_crawl_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """duplicate_audit of one run in the reference profile."""
     return _run(spark, data_dir).duplicate_audit
+
+
+# -- WET records -------------------------------------------------------------
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "wet_records")
+
+
+def parse_wet_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, target URL and body of every stored record, taken whole."""
+    parsed = wetsrc.parse_records(_records(spark, data_dir))
+    return parsed.select("record_id", "warc_type", "url", "body")
+
+
+def keep_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored records of type conversion with a non-empty target URL."""
+    kept = wetsrc.keep_conversions(wetsrc.parse_records(_records(spark, data_dir)))
+    return kept.select("record_id", "source_path", "record_no", "url", "body")
+
+
+def bound_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion bodies stripped, gated at 200 and truncated at 4,000."""
+    kept = wetsrc.keep_conversions(wetsrc.parse_records(_records(spark, data_dir)))
+    return cl.bound_text(kept, "body", 200, 4000).select("record_id", "url", "text", "text_len")
+
+
+def extract_wet_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw documents of all WET files: records re-split at marker lines,
+    conversions with a URL, stripped, gated and truncated; no per-file cap."""
+    return wetsrc.extract_documents(wetsrc.split_record_rows(_records(spark, data_dir)))
+
+
+def sample_wet_documents(spark: SparkSession, data_dir: str, max_docs_per_file: int = 300) -> DataFrame:
+    """Extracted documents, at most ``max_docs_per_file`` per file in file order."""
+    docs = wetsrc.extract_documents(wetsrc.split_record_rows(_records(spark, data_dir)))
+    return wetsrc.cap_per_file(docs, max_docs_per_file)
+
+
+def ingest_counts(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-13") -> DataFrame:
+    """Records scanned and documents written per listed WET file."""
+    files = mf.list_wet_files(read_table(spark, data_dir, "stored_objects"), crawl_id, None)
+    records = wetsrc.split_record_rows(_records(spark, data_dir))
+    docs = wetsrc.extract_documents(records)
+    return wetsrc.ingest_counts(files, records, docs)
+
+
+# -- manifest and bucket listing ------------------------------------------------
+
+def list_wet_files(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-13",
+                   max_files: int | None = 10) -> DataFrame:
+    """The crawl's stored WET files in name order, the first ``max_files``."""
+    return mf.list_wet_files(read_table(spark, data_dir, "stored_objects"), crawl_id, max_files)
+
+
+def ingest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download path, file name, source URL and bucket target per manifest line."""
+    return mf.ingest_targets(read_table(spark, data_dir, "crawl_manifest"))
+
+
+def pending_files(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-13") -> DataFrame:
+    """Manifest files of the crawl not yet in the bucket."""
+    return mf.pending_files(read_table(spark, data_dir, "crawl_manifest"),
+                            read_table(spark, data_dir, "stored_objects"), crawl_id)
+
+
+def sample_manifest(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-13",
+                    n: int = 10) -> DataFrame:
+    """A repeatable seeded sample of the crawl's manifest lines."""
+    return mf.sample_manifest(read_table(spark, data_dir, "crawl_manifest"), crawl_id, n)
+
+
+def plan_crawl_ingest(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-13",
+                      n: int = 10, keep_existing: bool = False) -> DataFrame:
+    """The sampled WET files to copy for the crawl, with URLs and targets."""
+    return mf.plan_crawl_ingest(read_table(spark, data_dir, "crawl_manifest"),
+                                read_table(spark, data_dir, "stored_objects"), crawl_id, n,
+                                keep_existing=keep_existing)
+
+
+# -- published table -------------------------------------------------------------
+
+def _published(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "published_docs")
+
+
+def dashboard_top_domains(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+    """The dashboard's bar chart: largest domains of the published table."""
+    return rp.top_counts(_published(spark, data_dir), "domain", limit)
+
+
+def dashboard_docs_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's line chart: published documents per crawl date."""
+    return rp.docs_by_date(_published(spark, data_dir))
+
+
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline figures."""
+    return rp.summary_stats(_published(spark, data_dir))
+
+
+PREVIEW_ORDER = ["crawl_date", "source_file", "url", "crawl_id", "doc_id", "text_len"]
+
+
+def preview_published_docs(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first published documents in date, file and URL order."""
+    order = [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]
+    return rp.preview(_published(spark, data_dir), order, n)
+
+
+def write_crawl_outputs(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-09",
+                        mode: str = "overwrite") -> DataFrame:
+    """Write one crawl's final_docs (and an audit) under a fresh output base
+    and return final_docs as read back."""
+    final = _published(spark, data_dir).where(F.col("crawl_id") == crawl_id)
+    audit = spark.createDataFrame([], schemas.DUPLICATE_AUDIT)
+    base = scratch_path(spark, "crawl-outputs")
+    paths = tables.write_outputs(final, audit, base, crawl_id, mode)
+    return tables.read_outputs(spark, paths["final_docs"])
+
+
+def write_partitioned_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the published rows with one folder per crawl_date; read back."""
+    path = scratch_path(spark, "final-docs-by-date")
+    tables.write_partitioned(_published(spark, data_dir), path)
+    return tables.read_outputs(spark, path)
+
+
+def write_raw_jsonl(spark: SparkSession, data_dir: str, url_text_only: bool = False) -> DataFrame:
+    """Write raw documents as JSON lines and read them back."""
+    path = scratch_path(spark, "raw-jsonl")
+    jsonl.write_raw_jsonl(_raw(spark, data_dir), path, url_text_only)
+    return jsonl.read_raw_jsonl(spark, path)
+
+
+def cluster_published_docs(spark: SparkSession, data_dir: str, table: str = "final_docs_clustered") -> DataFrame:
+    """Rewrite the published rows as a date-partitioned table clustered by
+    domain and crawl; returns the table's rows."""
+    location_root = scratch_path(spark, "clustered")
+    name = f"{table}_{location_root.rsplit('-', 1)[-1][:12]}"
+    tables.cluster_table(spark, _published(spark, data_dir), name, location_root)
+    return tables.read_table_rows(spark, name)
+
+
+def run_crawl(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-13") -> DataFrame:
+    """One crawl end to end from the stored WET records and the bucket
+    listing; returns the loaded catalog table's rows."""
+    base = scratch_path(spark, "crawl-run")
+    name = "final_docs_" + base.rsplit("-", 1)[-1][:12]
+    records = wetsrc.split_record_rows(_records(spark, data_dir))
+    outs = crawl_plan.run_crawl(
+        spark, records, read_table(spark, data_dir, "stored_objects"), base, name,
+        REFERENCE.with_(crawl_id=crawl_id), table_location=f"{base}/table",
+    )
+    return tables.read_table_rows(spark, outs.table)
