@@ -92,9 +92,12 @@ def read_wet_files(spark: SparkSession, root: str, suffix: str = WET_SUFFIX,
         F.posexplode(F.split(wf.drop_final_lf(wf.lf_newlines(text)), wf.MARKER_BOUNDARY)).alias(
             "_pos", "record"),
     )
-    root_uri = _qualified(spark, root)
-    rel = F.expr(f"url_decode(replace(_path, '+', '%2B'))")
-    rel = F.when(rel.startswith(root_uri), rel.substr(F.lit(len(root_uri) + 1), F.length(rel))).otherwise(rel)
+    # Paths in file metadata are URL-encoded URIs; compare on the decoded
+    # path part of the root, whatever scheme spelling the listing used.
+    root_part = _root_path(spark, root)
+    decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    at = F.locate(root_part, decoded)
+    rel = F.when(at > 0, decoded.substr(at + F.lit(len(root_part)), F.length(decoded))).otherwise(decoded)
     order = Window.partitionBy("_path").orderBy("_chunk", "_pos")
     return pieces.select(
         rel.alias("source_path"),
@@ -104,11 +107,12 @@ def read_wet_files(spark: SparkSession, root: str, suffix: str = WET_SUFFIX,
     )
 
 
-def _qualified(spark: SparkSession, root: str) -> str:
+def _root_path(spark: SparkSession, root: str) -> str:
+    """The path part of the qualified root, ending with '/'."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(path).toUri().toString()).rstrip("/") + "/"
+    return str(fs.makeQualified(path).toUri().getPath()).rstrip("/") + "/"
 
 
 def _drop_invalid_utf8(df: DataFrame, col: str) -> DataFrame:
@@ -124,18 +128,25 @@ def _drop_invalid_utf8(df: DataFrame, col: str) -> DataFrame:
     return good.unionByName(bad)
 
 
-def parse_records(records: DataFrame, record_col: str = "record") -> DataFrame:
-    """Add ``warc_type``, ``url`` and ``body`` parsed from each record."""
-    t = wf.drop_final_lf(wf.lf_newlines(record_col))
-    parsed = records.withColumn("_rec", t)
-    headers = wf.header_block(F.col("_rec"))
-    return (
-        parsed.withColumn("_hdr", headers)
-        .withColumn("warc_type", wf.header_value(F.col("_hdr"), "WARC-Type"))
-        .withColumn("url", wf.header_value(F.col("_hdr"), "WARC-Target-URI"))
-        .withColumn("body", wf.body_block(F.col("_rec")))
-        .drop("_rec", "_hdr")
+def parse_records(records: DataFrame, record_col: str = "record",
+                  normalized: bool = False) -> DataFrame:
+    """Add ``warc_type``, ``url`` and ``body`` parsed from each record.
+    ``normalized`` records already have LF line breaks and no final LF (the
+    splitters' output); others are normalized first.
+
+    The parse runs inside a one-row generator: filters on its outputs stay
+    above it, so Catalyst cannot push them down and re-run the record-wide
+    newline and split expressions inside each predicate."""
+    rec = F.col(record_col) if normalized else wf.record_text(F.col(record_col))
+    parts = wf.header_and_body(rec)
+    headers = F.try_element_at(parts, F.lit(1))
+    parsed = F.struct(
+        wf.header_value(headers, "WARC-Type").alias("warc_type"),
+        wf.header_value(headers, "WARC-Target-URI").alias("url"),
+        wf.body_of(parts).alias("body"),
     )
+    keep = [c for c in records.columns if c not in ("warc_type", "url", "body")]
+    return records.select(*keep, F.inline(F.array(parsed)))
 
 
 def keep_conversions(parsed: DataFrame) -> DataFrame:
@@ -146,8 +157,10 @@ def keep_conversions(parsed: DataFrame) -> DataFrame:
 
 
 def extract_documents(records: DataFrame, min_chars: int = 200, max_chars: int = 4000) -> DataFrame:
-    """Raw documents of split records: conversions with a URL, bounded text."""
-    docs = bound_text(keep_conversions(parse_records(records)), "body", min_chars, max_chars)
+    """Raw documents of split records (``split_record_rows`` or
+    ``read_wet_files`` output): conversions with a URL, bounded text."""
+    parsed = parse_records(records, normalized=True)
+    docs = bound_text(keep_conversions(parsed), "body", min_chars, max_chars)
     return docs.select("source_path", "source_file", "record_no", "url", "text", "text_len")
 
 
