@@ -55,6 +55,21 @@ def blocked_url(url, terms=BLOCKED_URL_TERMS) -> Column:
     return u.isNull() | u.rlike(pattern)
 
 
+# Lower-casing feeds steps that keep only ASCII letters and digits, so only
+# characters whose lower case is ASCII matter: A-Z, the Kelvin sign U+212A
+# (to 'k') and U+0130 (to 'i' plus U+0307).  Every other character becomes a
+# space whether lowered or not.  Mapping just these is exact for both
+# normalizations and several times faster than a full Unicode lower().
+_UPPER_TO_ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ\u212a"
+_LOWER_ASCII = "abcdefghijklmnopqrstuvwxyzk"
+
+
+def lower_for_ascii_key(text) -> Column:
+    """Lower case as far as it can produce ASCII; see the note above."""
+    t = F.replace(_col(text), F.lit("\u0130"), F.lit("i\u0307"))
+    return F.translate(t, _UPPER_TO_ASCII, _LOWER_ASCII)
+
+
 def normalize_literal(text, max_chars: int) -> Column:
     """The dedup key exactly as the job has always computed it.
 
@@ -64,8 +79,8 @@ def normalize_literal(text, max_chars: int) -> Column:
     number pattern only matches the literal text \\b\\d...\\b.  Reproducing
     that keeps keys comparable with earlier published crawls.
     """
-    t = F.lower(_col(text))
-    t = F.regexp_replace(t, r"[^a-z0-9\\]", " ")
+    t = lower_for_ascii_key(text)
+    t = F.regexp_replace(t, r"[^a-z0-9\\]+", " ")
     t = F.regexp_replace(t, r"\\b\\d+\\b", " ")
     t = F.regexp_replace(t, r" +", " ")
     t = F.trim(t)
@@ -76,10 +91,10 @@ def normalize_intended(text, max_chars: int) -> Column:
     """The dedup key as the patterns were meant: links, www hosts and
     standalone numbers removed; only ASCII letters, digits and white space
     survive before white space is collapsed."""
-    t = F.lower(_col(text))
+    t = lower_for_ascii_key(text)
     t = F.regexp_replace(t, rf"https?://[^{_ASCII_WS}]*", " ")
     t = F.regexp_replace(t, rf"www\.[^{_ASCII_WS}]*", " ")
-    t = F.regexp_replace(t, rf"[^a-z0-9{_ASCII_WS}]", " ")
+    t = F.regexp_replace(t, rf"[^a-z0-9{_ASCII_WS}]+", " ")
     t = F.regexp_replace(t, r"(?<![a-z0-9])[0-9]+(?![a-z0-9])", " ")
     t = F.regexp_replace(t, rf"[{_ASCII_WS}]+", " ")
     t = F.trim(t)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from textsieve.config import REFERENCE, DedupProfile
 from textsieve.functions import text as tx
+from textsieve.operators.once import compute_once
 
 
 def bound_text(df: DataFrame, body_col: str = "body", min_chars: int = 200,
@@ -18,7 +19,7 @@ def bound_text(df: DataFrame, body_col: str = "body", min_chars: int = 200,
     """Strip the body of Unicode white space, drop it when shorter than
     ``min_chars`` code points, keep its first ``max_chars``, and record the
     length after truncation in ``text_len``."""
-    stripped = df.withColumn("_bt_text", tx.strip_unicode(body_col))
+    stripped = compute_once(df, {"_bt_text": tx.strip_unicode(body_col)})
     kept = stripped.filter(F.length("_bt_text") >= F.lit(min_chars))
     return (
         kept.withColumn("text", F.substring("_bt_text", 1, max_chars))
@@ -51,8 +52,9 @@ def gate_documents(raw: DataFrame, profile: DedupProfile = REFERENCE) -> DataFra
 
 def with_text_norm(df: DataFrame, profile: DedupProfile = REFERENCE,
                    text_col: str = "text") -> DataFrame:
-    return df.withColumn(
-        "text_norm", tx.normalize(text_col, profile.normalization, profile.max_chars)
+    """Add ``text_norm``, computed once per row even under later filters."""
+    return compute_once(
+        df, {"text_norm": tx.normalize(text_col, profile.normalization, profile.max_chars)}
     )
 
 

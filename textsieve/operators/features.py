@@ -102,7 +102,8 @@ def signature_json(sig: Column) -> Column:
     return F.to_json(F.transform(sig, lambda v: F.array(v.cast("double"))))
 
 
-def band_keys(signatures: DataFrame, bands: int, rows: int, id_col: str = "doc_id") -> DataFrame:
+def band_keys(signatures: DataFrame, bands: int, rows: int, id_col: str = "doc_id",
+              carry: list[str] | None = None) -> DataFrame:
     """One row per (document, band) with the band's key.  A one-row band's
     key is the hash value itself; longer bands hash their values together."""
     if rows == 1:
@@ -112,4 +113,5 @@ def band_keys(signatures: DataFrame, bands: int, rows: int, id_col: str = "doc_i
             F.sequence(F.lit(0), F.lit(bands - 1)),
             lambda j: F.xxhash64(F.slice("signature", j * rows + 1, rows)),
         )
-    return signatures.select(id_col, F.posexplode(F.slice(keys, 1, bands)).alias("band", "band_key"))
+    return signatures.select(id_col, *(carry or []),
+                             F.posexplode(F.slice(keys, 1, bands)).alias("band", "band_key"))

@@ -23,7 +23,7 @@ def with_row_index(df: DataFrame, order: list[Column], name: str, start: int = 0
     interchangeable.  The result is materialized, because the numbering
     depends on how the sort partitioned the rows."""
     sorted_rows = df.orderBy(*order).withColumn("_ix_mid", F.monotonically_increasing_id())
-    sorted_rows = materialize(sorted_rows)
+    sorted_rows = materialize(sorted_rows, "row-index")
     part = F.shiftright(F.col("_ix_mid"), _POS_BITS)
     pos = F.col("_ix_mid") - F.shiftleft(part, _POS_BITS)
     sizes = sorted_rows.groupBy(part.alias("_ix_part")).agg(F.count(F.lit(1)).alias("_ix_n"))

@@ -18,10 +18,24 @@ from textsieve.operators.pairs import pairs_in_groups
 from textsieve.storage import materialize
 
 
-def lsh_candidates(signatures: DataFrame, bands: int, rows: int, tile_rows: int = 2000) -> DataFrame:
-    """Distinct (doc_id_a < doc_id_b) that agree on at least one band."""
-    keys = band_keys(signatures, bands, rows)
-    pairs = pairs_in_groups(keys, ["band", "band_key"], "doc_id", tile_rows)
+def size_compatible(n_a: F.Column, n_b: F.Column, min_similarity: float) -> F.Column:
+    """Sets of sizes n_a and n_b can reach Jaccard >= t only when
+    min(n) >= t * max(n); the slack keeps the test exact under rounding."""
+    return F.least(n_a, n_b) >= F.lit(min_similarity) * F.greatest(n_a, n_b) - F.lit(1e-9)
+
+
+def lsh_candidates(signatures: DataFrame, bands: int, rows: int, tile_rows: int = 2000,
+                   min_similarity: float | None = None) -> DataFrame:
+    """Distinct (doc_id_a < doc_id_b) that agree on at least one band.
+
+    With ``min_similarity`` and an ``n_features`` column, pairs whose set
+    sizes rule that similarity out are dropped before deduplication: they
+    could never pass the exact check, and the check is the costly part."""
+    carry = ["n_features"] if min_similarity is not None else []
+    keys = band_keys(signatures, bands, rows, carry=carry)
+    pairs = pairs_in_groups(keys, ["band", "band_key"], "doc_id", tile_rows, carry=carry)
+    if min_similarity is not None:
+        pairs = pairs.where(size_compatible(F.col("n_features_a"), F.col("n_features_b"), min_similarity))
     return pairs.select(F.col("a").alias("doc_id_a"), F.col("b").alias("doc_id_b")).distinct()
 
 
@@ -85,12 +99,9 @@ def exact_similar_pairs(sets: DataFrame, max_distance: float, tile_rows: int = 2
     prefix = ranked.withColumn("pos", F.row_number().over(order)).filter(
         F.col("pos") <= prefix_length(F.col("n"), t)
     ).select("doc_id", "n", "token")
-    prefix = materialize(prefix)
+    prefix = materialize(prefix, "prefix-postings")
     cands = pairs_in_groups(prefix, ["token"], "doc_id", tile_rows, carry=["n"])
-    slack = 1e-9
-    sized = cands.filter(
-        F.least("n_a", "n_b") >= F.lit(t) * F.greatest("n_a", "n_b") - F.lit(slack)
-    )
+    sized = cands.where(size_compatible(F.col("n_a"), F.col("n_b"), t))
     distinct = sized.select(F.col("a").alias("doc_id_a"), F.col("b").alias("doc_id_b")).distinct()
     return jaccard_check(distinct, sets, set_col, max_distance)
 

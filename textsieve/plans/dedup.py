@@ -24,7 +24,7 @@ from textsieve.operators import reports as rp
 from textsieve.operators import resolve as rs
 from textsieve.operators import similarity as sim
 from textsieve.operators.indexing import with_row_index
-from textsieve.storage import materialize
+from textsieve.storage import materialize, spread
 
 NUMBER_ORDER = ["source_file", "url", "record_no", "text"]
 
@@ -51,7 +51,7 @@ class DedupRun:
     """All stages of deduplicating ``raw`` under ``profile``."""
 
     def __init__(self, raw: DataFrame, profile: DedupProfile = REFERENCE):
-        self.raw = raw
+        self.raw = spread(raw)
         self.profile = profile
 
     # -- exact stage -----------------------------------------------------
@@ -90,7 +90,7 @@ class DedupRun:
     def features(self) -> DataFrame:
         docs = fe.drop_empty_shingles(self.shingled, self.profile.shingle_size)
         feats = fe.hash_features(docs, self.profile.num_features)
-        return materialize(feats.select("doc_id", "n_distinct", "features"))
+        return materialize(feats.select("doc_id", "n_distinct", "features"), "features")
 
     @cached_property
     def shingle_sets(self) -> DataFrame:
@@ -99,7 +99,7 @@ class DedupRun:
         if self.profile.num_features is None:
             return self.features
         docs = fe.drop_empty_shingles(self.shingled, self.profile.shingle_size)
-        return materialize(fe.hash_features(docs, None).select("doc_id", "features"))
+        return materialize(fe.hash_features(docs, None).select("doc_id", "features"), "shingle-sets")
 
     def exact_pairs(self) -> DataFrame:
         p = self.profile
@@ -108,18 +108,21 @@ class DedupRun:
     @cached_property
     def signatures(self) -> DataFrame:
         p = self.profile
-        return materialize(fe.minhash_signatures(self.features, p.num_hashes, p.seed))
+        sigs = fe.minhash_signatures(self.features, p.num_hashes, p.seed)
+        sizes = self.features.select("doc_id", F.size("features").alias("n_features"))
+        return materialize(sigs.join(sizes, "doc_id"), "signatures")
 
     @cached_property
     def candidates(self) -> DataFrame:
         p = self.profile
-        return sim.lsh_candidates(self.signatures, p.bands, p.rows_per_band, p.tile_rows)
+        return sim.lsh_candidates(self.signatures, p.bands, p.rows_per_band, p.tile_rows,
+                                  1.0 - p.max_distance)
 
     @cached_property
     def pairs(self) -> DataFrame:
         p = self.profile
         checked = sim.jaccard_check(self.candidates, self.features, "features", p.max_distance)
-        return materialize(checked)
+        return materialize(checked, "pairs")
 
     @cached_property
     def described(self) -> DataFrame:
@@ -128,7 +131,7 @@ class DedupRun:
     @cached_property
     def best(self) -> DataFrame:
         plain = rs.describe_pairs(self.pairs, self.capped, with_previews=False)
-        return materialize(rs.best_match(plain))
+        return materialize(rs.best_match(plain), "best-matches")
 
     @cached_property
     def duplicate_ids(self) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from textsieve.functions import wet as wf
 from textsieve.operators.clean import bound_text
 from textsieve.operators.indexing import prefix_sum_in_groups
+from textsieve.operators.once import compute_once
 
 WET_SUFFIX = ".warc.wet.gz"
 
@@ -145,8 +146,8 @@ def parse_records(records: DataFrame, record_col: str = "record",
         wf.header_value(headers, "WARC-Target-URI").alias("url"),
         wf.body_of(parts).alias("body"),
     )
-    keep = [c for c in records.columns if c not in ("warc_type", "url", "body")]
-    return records.select(*keep, F.inline(F.array(parsed)))
+    return compute_once(records, {"warc_type": parsed["warc_type"], "url": parsed["url"],
+                                  "body": parsed["body"]})
 
 
 def keep_conversions(parsed: DataFrame) -> DataFrame:

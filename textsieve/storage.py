@@ -1,10 +1,12 @@
 """Where a job keeps intermediate results.
 
-Stages that several outputs share are materialized once with a reliable
-``DataFrame.checkpoint`` into the shared folder the cluster names in
-``spark.checkpoint.dir``.  That cuts lineage, so a lost executor recomputes
-from the checkpoint instead of re-running the whole job, and numbering that
-depends on partitioning is fixed once instead of re-derived per consumer.
+Stages that several outputs share are materialized once as a Parquet table
+in the shared folder the cluster names in ``spark.checkpoint.dir``.  That
+cuts lineage, so a lost executor recomputes from the written table instead
+of re-running the whole job, and numbering that depends on partitioning is
+fixed once instead of re-derived per consumer.  Writing Parquet (rather than
+an RDD checkpoint) computes the stage once, compresses it, and lets each
+consumer read only the columns it needs.
 """
 
 from __future__ import annotations
@@ -35,7 +37,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the reliable checkpoint folder and read it back."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    return the table read back."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when its input has
+    fewer partitions (a file of one row group is read by one task); a large
+    input already has enough splits and is left alone."""
+    spark = df.sparkSession
+    want = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
