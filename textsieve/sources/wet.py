@@ -58,6 +58,20 @@ def split_record_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def wet_text_reader(reader, suffix: str = WET_SUFFIX, ignore_corrupt: bool = False):
+    """Configure a batch or streaming text reader for WET files: the marker
+    is the line separator, folders are searched recursively."""
+    reader = (
+        reader.format("text")
+        .option("lineSep", "\n" + wf.RECORD_MARKER)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*" + suffix)
+    )
+    if ignore_corrupt:
+        reader = reader.option("ignoreCorruptFiles", "true")
+    return reader
+
+
 def read_wet_files(spark: SparkSession, root: str, suffix: str = WET_SUFFIX,
                    ignore_corrupt: bool = False) -> DataFrame:
     """Records of every gzip WET file under ``root`` (recursively).
@@ -68,30 +82,28 @@ def read_wet_files(spark: SparkSession, root: str, suffix: str = WET_SUFFIX,
     ``ignore_corrupt``, which keeps the records before the damage.  A gzip
     file cannot be split, so each file is read, and numbered, by one task.
     """
-    reader = (
-        spark.read.option("lineSep", "\n" + wf.RECORD_MARKER)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*" + suffix)
-    )
-    if ignore_corrupt:
-        reader = reader.option("ignoreCorruptFiles", "true")
-    raw = reader.text(root).select(
+    chunks = wet_text_reader(spark.read, suffix, ignore_corrupt).load(root)
+    return records_from_chunks(spark, chunks, root)
+
+
+def records_from_chunks(spark: SparkSession, chunks: DataFrame, root: str) -> DataFrame:
+    """Record rows from text chunks read with ``wet_text_reader``."""
+    raw = chunks.select(
         F.col("value"),
         F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_mid"),
     )
     raw = _drop_invalid_utf8(raw, "value")
     in_file = Window.partitionBy("_path").orderBy("_mid")
-    chunks = raw.withColumn("_chunk", F.row_number().over(in_file))
+    numbered = raw.withColumn("_chunk", F.row_number().over(in_file))
     # The separator consumed the marker of every record but the first.
     text = F.when(F.col("_chunk") == 1, F.col("value")).otherwise(
         F.concat(F.lit(wf.RECORD_MARKER), F.col("value"))
     )
     # A marker after a lone CR is a boundary too; split those after the fact.
-    pieces = chunks.select(
+    pieces = numbered.select(
         "_path", "_chunk",
-        F.posexplode(F.split(wf.drop_final_lf(wf.lf_newlines(text)), wf.MARKER_BOUNDARY)).alias(
-            "_pos", "record"),
+        F.posexplode(wf.split_at_markers(text)).alias("_pos", "record"),
     )
     # Paths in file metadata are URL-encoded URIs; compare on the decoded
     # path part of the root, whatever scheme spelling the listing used.
