@@ -42,21 +42,24 @@ def write_partitioned(final: DataFrame, path: str, mode: str = "overwrite") -> N
     conform(final, schemas.FINAL_DOCS).write.mode(mode).partitionBy("crawl_date").parquet(path)
 
 
-def _parquet_files(spark: SparkSession, path: str) -> list[str]:
+def _parquet_files(spark: SparkSession, path: str) -> tuple[list[str], bool]:
     """Qualified paths of the ``.parquet`` files under ``path`` (a listing of
-    file names only, as Spark's own file index does)."""
+    file names only, as Spark's own file index does), and whether a
+    committed-job marker is there (an existing dataset, perhaps empty)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return []
-    found = []
+        return [], False
+    found, committed = [], False
     it = fs.listFiles(p, True)
     while it.hasNext():
-        fp = it.next().getPath()
-        if fp.getName().endswith(".parquet"):
-            found.append(fp.toString())
-    return found
+        name = it.next().getPath()
+        if name.getName().endswith(".parquet"):
+            found.append(name.toString())
+        elif name.getName() == "_SUCCESS":
+            committed = True
+    return found, committed
 
 
 def _dataset_root(file_path: str, partition_col: str) -> str:
@@ -71,8 +74,12 @@ def read_outputs(spark: SparkSession, path: str, schema: T.StructType = schemas.
     column order.  Datasets may be flat or have one folder per
     ``partition_col``, even side by side under one prefix: each dataset root
     is read with its own base path, so the value comes from the file or from
-    the folder name.  No Parquet file under the prefix is an error."""
-    files = _parquet_files(spark, path)
+    the folder name.  No Parquet file under the prefix is an error, except
+    for a committed dataset with no rows (a partitioned write of no rows
+    leaves only its commit marker), which reads as typed empty rows."""
+    files, committed = _parquet_files(spark, path)
+    if not files and committed:
+        return spark.createDataFrame([], schema)
     if not files:
         raise NoParquetFilesError(f"no .parquet file under {path}")
     by_root: dict[str, list[str]] = {}
