@@ -248,19 +248,31 @@ def lsh_recall_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- outputs ---------------------------------------------------------------
 
-def deduplicate_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """final_docs of one run in the reference profile."""
-    return _run(spark, data_dir).final_docs
+def _write_run(spark: SparkSession, run: DedupRun, output_base: str | None) -> dict[str, str]:
+    base = output_base or scratch_path(spark, "dedup-outputs")
+    return tables.write_outputs(run.final_docs, run.duplicate_audit, base, run.profile.crawl_id)
 
 
-def deduplicate_crawl_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """final_docs of one run in the scale profile."""
-    return _run(spark, data_dir, SCALE).final_docs
+def deduplicate_crawl(spark: SparkSession, data_dir: str, output_base: str | None = None) -> DataFrame:
+    """Deduplicate the raw documents in the reference profile, write
+    final_docs and duplicate_audit under ``<output_base>/<crawl>/`` and
+    return final_docs as written."""
+    paths = _write_run(spark, _run(spark, data_dir), output_base)
+    return tables.read_outputs(spark, paths["final_docs"])
+
 
+def deduplicate_crawl_scale(spark: SparkSession, data_dir: str, output_base: str | None = None) -> DataFrame:
+    """As ``deduplicate_crawl`` in the scale profile (intended keys, no caps,
+    unfolded shingle hashes, 16 x 4 banding).  No LSH bucket is capped, so
+    no pair is lost to a cap."""
+    paths = _write_run(spark, _run(spark, data_dir, SCALE), output_base)
+    return tables.read_outputs(spark, paths["final_docs"])
 
-def crawl_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """duplicate_audit of one run in the reference profile."""
-    return _run(spark, data_dir).duplicate_audit
+
+def crawl_duplicate_audit(spark: SparkSession, data_dir: str, output_base: str | None = None) -> DataFrame:
+    """Deduplicate, write both outputs, and return duplicate_audit as written."""
+    paths = _write_run(spark, _run(spark, data_dir), output_base)
+    return tables.read_outputs(spark, paths["duplicate_audit"], schemas.DUPLICATE_AUDIT)
 
 
 # -- WET records -------------------------------------------------------------
@@ -287,16 +299,24 @@ def bound_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.bound_text(kept, "body", 200, 4000).select("record_id", "url", "text", "text_len")
 
 
-def extract_wet_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_wet_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raw documents of all WET files: records re-split at marker lines,
-    conversions with a URL, stripped, gated and truncated; no per-file cap."""
-    return wetsrc.extract_documents(wetsrc.split_record_rows(_records(spark, data_dir)))
+    conversions with a URL, stripped, gated and truncated; no per-file cap.
+    Written as UTF-8 JSON lines (replacing ``output``) and returned as read."""
+    docs = wetsrc.extract_documents(wetsrc.split_record_rows(_records(spark, data_dir)))
+    path = output or scratch_path(spark, "extracted-docs")
+    jsonl.write_documents_jsonl(docs, path)
+    return jsonl.read_documents_jsonl(spark, path)
 
 
-def sample_wet_documents(spark: SparkSession, data_dir: str, max_docs_per_file: int = 300) -> DataFrame:
-    """Extracted documents, at most ``max_docs_per_file`` per file in file order."""
+def sample_wet_documents(spark: SparkSession, data_dir: str, max_docs_per_file: int = 300,
+                         output: str | None = None) -> DataFrame:
+    """Extracted documents, at most ``max_docs_per_file`` per file in file
+    order, written as JSON lines and returned as read."""
     docs = wetsrc.extract_documents(wetsrc.split_record_rows(_records(spark, data_dir)))
-    return wetsrc.cap_per_file(docs, max_docs_per_file)
+    path = output or scratch_path(spark, "sampled-docs")
+    jsonl.write_documents_jsonl(wetsrc.cap_per_file(docs, max_docs_per_file), path)
+    return jsonl.read_documents_jsonl(spark, path)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-13") -> DataFrame:
