@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 _SURVIVOR_KEYS = ["source_file", "url", "record_no", "text"]
 
 
-def exact_dedup(clean: DataFrame) -> DataFrame:
+def exact_dedup(clean: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per ``text_norm``: the row least in (source_file, url,
     record_no, text), NULLs first.  ``min`` over a struct compares fields in
-    order with NULLs first, and is computed partially before the shuffle."""
+    order with NULLs first, and is computed partially before the shuffle.
+    ``with_copies`` adds ``n_copies``, the rows that share the key."""
     payload = _SURVIVOR_KEYS + ["text_len", "domain"]
     best = clean.groupBy("text_norm").agg(
-        F.min(F.struct(*[F.col(c) for c in payload])).alias("_s")
+        F.min(F.struct(*[F.col(c) for c in payload])).alias("_s"),
+        F.count(F.lit(1)).alias("n_copies"),
     )
+    extra = ["n_copies"] if with_copies else []
     return best.select(
         F.col("_s.source_file").alias("source_file"),
         F.col("_s.url").alias("url"),
@@ -30,6 +33,7 @@ def exact_dedup(clean: DataFrame) -> DataFrame:
         F.col("_s.record_no").alias("record_no"),
         F.col("_s.domain").alias("domain"),
         "text_norm",
+        *extra,
     )
 
 

@@ -73,7 +73,9 @@ class DedupRun:
 
     @cached_property
     def numbered(self) -> DataFrame:
-        return assign_doc_ids(self.exact)
+        """Survivors numbered in file and URL order, with ``n_copies`` (the
+        cleaned rows sharing each key) kept for the stage counts."""
+        return assign_doc_ids(ex.exact_dedup(self.clean, with_copies=True))
 
     @cached_property
     def capped(self) -> DataFrame:
@@ -157,12 +159,23 @@ class DedupRun:
 
     # -- reports ---------------------------------------------------------
     def stage_counts(self) -> DataFrame:
-        return rp.stage_table(
+        """Rows after each stage.  The exact-stage figures come from the
+        numbered survivors and their copy counts, so the normalization is
+        not run again; only the gate needs its own light pass."""
+        exact_stats = self.numbered.agg(
+            F.sum("n_copies").alias("normalized"),
+            F.count(F.when(F.col("n_copies") > 1, 1)).alias("exact_groups"),
+            F.count(F.lit(1)).alias("after_exact"),
+        )
+        exact_rows = exact_stats.select(
+            F.explode(F.array(*[
+                F.struct(F.lit(c).alias("stage"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("row_count"))
+                for c in ("normalized", "exact_groups", "after_exact")
+            ])).alias("s")
+        ).select("s.stage", "s.row_count")
+        head = rp.stage_table([("gated", self.gated)])
+        tail = rp.stage_table(
             [
-                ("gated", self.gated),
-                ("normalized", self.clean),
-                ("exact_groups", ex.exact_group_counts(self.clean)),
-                ("after_exact", self.numbered),
                 ("numbered", self.numbered),
                 ("capped", self.capped),
                 ("minhash_input", self.features),
@@ -172,6 +185,7 @@ class DedupRun:
                 ("final", self.kept),
             ]
         )
+        return head.unionByName(exact_rows).unionByName(tail)
 
     def similarity_bands(self) -> DataFrame:
         return rp.similarity_bands(self.pairs)
@@ -186,7 +200,7 @@ class DedupRun:
 
     def duplication_by_domain(self) -> DataFrame:
         return rp.duplication_breakdown(
-            self.clean, self.exact, self.duplicate_ids, self.capped, "domain",
+            self.clean, self.numbered, self.duplicate_ids, self.capped, "domain",
             F.col("domain"), F.col("domain"),
         ).orderBy("domain")
 
@@ -194,7 +208,7 @@ class DedupRun:
         from textsieve.functions import text as tx
 
         return rp.duplication_breakdown(
-            self.clean, self.exact, self.duplicate_ids, self.capped, "crawl_date",
+            self.clean, self.numbered, self.duplicate_ids, self.capped, "crawl_date",
             tx.crawl_date("source_file"), tx.crawl_date("source_file"),
         ).orderBy(F.col("crawl_date").asc_nulls_first())
 
