@@ -97,3 +97,13 @@ def test_recall_meets_expectation(runs):
                 for r in exact.collect()]
     if expected:
         assert rec.recall >= 0.99 * sum(expected) / len(expected)
+
+
+def test_exact_profile_removes_exactly_the_exact_definition(spark, sf001):
+    from textsieve.config import SCALE_EXACT
+
+    run = DedupRun(read_table(spark, sf001, "raw_docs"), SCALE_EXACT)
+    exact_removed = {b for _, b in pair_map(run.exact_pairs())}
+    numbered = {r.doc_id for r in run.numbered.select("doc_id").collect()}
+    kept = {r.doc_id for r in run.kept.select("doc_id").collect()}
+    assert kept == numbered - exact_removed

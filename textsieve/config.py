@@ -25,6 +25,9 @@ class DedupProfile:
     bands: int = 4
     rows_per_band: int = 1
     max_distance: float = 0.25
+    # "lsh": banded MinHash candidates checked exactly; "exact": prefix
+    # filtering over unfolded shingle hashes, which finds every pair.
+    pair_search: str = "lsh"
     seed: int = 42
     # Optional caps; None means every document takes part.
     max_docs_per_file: int | None = None
@@ -51,3 +54,6 @@ SCALE = DedupProfile(
     bands=16,
     rows_per_band=4,
 )
+
+# The scale profile with the exact pair search instead of LSH.
+SCALE_EXACT = SCALE.with_(pair_search="exact")

@@ -124,3 +124,14 @@ def duplication_breakdown(clean: DataFrame, survivors: DataFrame, removed_ids: D
         kept.alias("kept"),
         (F.lit(1.0) - kept / F.col("docs")).cast("double").alias("duplicate_share"),
     )
+
+
+def crawl_overlap(published: DataFrame) -> DataFrame:
+    """Rows of a crawl whose normalized text was already published by an
+    earlier crawl (crawl ids order in time), with the first such crawl.
+
+    The earliest crawl per text is a partial aggregation, so a text repeated
+    across a third of the table collapses map-side before the shuffle."""
+    first = published.groupBy("text_norm").agg(F.min("crawl_id").alias("first_crawl_id"))
+    later = published.join(first, "text_norm").where(F.col("crawl_id") > F.col("first_crawl_id"))
+    return later.select("crawl_id", "doc_id", "source_file", "domain", "url", "first_crawl_id")

@@ -39,6 +39,19 @@ def lsh_candidates(signatures: DataFrame, bands: int, rows: int, tile_rows: int
     return pairs.select(F.col("a").alias("doc_id_a"), F.col("b").alias("doc_id_b")).distinct()
 
 
+def lsh_bucket_report(signatures: DataFrame, bands: int, rows: int, top: int = 20) -> DataFrame:
+    """The ``top`` largest LSH buckets: band, key, documents and the
+    candidate pairs the bucket alone generates (n(n-1)/2).  Bucket sizes are
+    a partial aggregation; only the top rows are sorted at the end."""
+    keys = band_keys(signatures, bands, rows)
+    sizes = keys.groupBy("band", "band_key").agg(F.count(F.lit(1)).alias("docs"))
+    return (
+        sizes.withColumn("candidate_pairs", (F.col("docs") * (F.col("docs") - 1) / 2).cast("long"))
+        .orderBy(F.desc("docs"), "band", "band_key")
+        .limit(top)
+    )
+
+
 def jaccard_check(candidates: DataFrame, sets: DataFrame, set_col: str,
                   max_distance: float) -> DataFrame:
     """Exact Jaccard distance of each candidate on ``set_col`` (an array of

@@ -35,18 +35,6 @@ def assign_doc_ids(survivors: DataFrame) -> DataFrame:
     return with_row_index(survivors, [F.col(c).asc_nulls_first() for c in NUMBER_ORDER], "doc_id")
 
 
-def cap_per_file(docs: DataFrame, max_docs: int, file_col: str = "source_path",
-                 order_col: str = "record_no") -> DataFrame:
-    """At most ``max_docs`` documents per file, the first in file order.
-    Spark evaluates the rank limit partially before the shuffle."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(file_col).orderBy(order_col)
-    return docs.withColumn("_cap_rn", F.row_number().over(w)).filter(
-        F.col("_cap_rn") <= F.lit(max_docs)
-    ).drop("_cap_rn")
-
-
 class DedupRun:
     """All stages of deduplicating ``raw`` under ``profile``."""
 
@@ -122,7 +110,11 @@ class DedupRun:
 
     @cached_property
     def pairs(self) -> DataFrame:
+        """Near-duplicate pairs: LSH candidates checked on feature sets, or,
+        with ``pair_search="exact"``, the exact prefix-filter search."""
         p = self.profile
+        if p.pair_search == "exact":
+            return materialize(self.exact_pairs(), "pairs")
         checked = sim.jaccard_check(self.candidates, self.features, "features", p.max_distance)
         return materialize(checked, "pairs")
 

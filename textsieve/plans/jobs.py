@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.config import REFERENCE, SCALE, DedupProfile
+from textsieve.config import REFERENCE, SCALE, SCALE_EXACT, DedupProfile
 from textsieve.operators import clean as cl
 from textsieve.operators import exact as ex
 from textsieve.operators import features as fe
@@ -170,6 +170,13 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).candidates
 
 
+def lsh_bucket_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The largest LSH buckets of the reference banding and the candidate
+    pairs each one generates."""
+    run = _run(spark, data_dir)
+    return sim.lsh_bucket_report(run.signatures, run.profile.bands, run.profile.rows_per_band, top)
+
+
 def exact_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs with shingle-set Jaccard distance below 0.25, exactly."""
     return _run(spark, data_dir).exact_pairs()
@@ -269,6 +276,13 @@ def deduplicate_crawl_scale(spark: SparkSession, data_dir: str, output_base: str
     return tables.read_outputs(spark, paths["final_docs"])
 
 
+def deduplicate_crawl_exact(spark: SparkSession, data_dir: str, output_base: str | None = None) -> DataFrame:
+    """As ``deduplicate_crawl_scale`` with the exact prefix-filter pair
+    search: no pair is missed, and distances are exact."""
+    paths = _write_run(spark, _run(spark, data_dir, SCALE_EXACT), output_base)
+    return tables.read_outputs(spark, paths["final_docs"])
+
+
 def crawl_duplicate_audit(spark: SparkSession, data_dir: str, output_base: str | None = None) -> DataFrame:
     """Deduplicate, write both outputs, and return duplicate_audit as written."""
     paths = _write_run(spark, _run(spark, data_dir), output_base)
@@ -384,6 +398,11 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 PREVIEW_ORDER = ["crawl_date", "source_file", "url", "crawl_id", "doc_id", "text_len"]
 
 
+def crawl_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published rows whose normalized text an earlier crawl already published."""
+    return rp.crawl_overlap(_published(spark, data_dir))
+
+
 def preview_published_docs(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first published documents in date, file and URL order."""
     order = [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]

@@ -325,3 +325,10 @@ SHARED_UNIQUE_DOMAINS = f"""WITH {_SHARED_RAW},
 {_EXACT.replace('FROM raw_docs', 'FROM shared_raw')}
 SELECT domain, count(*) AS doc_count FROM exact WHERE domain IS NOT NULL
 GROUP BY domain ORDER BY doc_count DESC, domain LIMIT 15"""
+
+CRAWL_OVERLAP = """
+SELECT p.crawl_id, p.doc_id, p.source_file, p.domain, p.url, f.first_crawl_id
+FROM published_docs p
+JOIN (SELECT text_norm, min(crawl_id) AS first_crawl_id FROM published_docs GROUP BY text_norm) f
+  USING (text_norm)
+WHERE p.crawl_id > f.first_crawl_id"""

@@ -15,7 +15,7 @@ keeps conversion records with a URL and bounds the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.functions import wet as wf
@@ -87,35 +87,40 @@ def read_wet_files(spark: SparkSession, root: str, suffix: str = WET_SUFFIX,
 
 
 def records_from_chunks(spark: SparkSession, chunks: DataFrame, root: str) -> DataFrame:
-    """Record rows from text chunks read with ``wet_text_reader``."""
+    """Record rows from text chunks read with ``wet_text_reader``.
+
+    A gzip file is read whole by one task, so its chunks carry consecutive
+    row ids; a chunk's position is its id minus the file's first id (a
+    map-side minimum per file).  Chunks that hold a marker after a lone CR
+    split further, and records are numbered with a blocked prefix sum, so no
+    step gathers a whole file into one task after the read."""
     raw = chunks.select(
         F.col("value"),
         F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_mid"),
     )
     raw = _drop_invalid_utf8(raw, "value")
-    in_file = Window.partitionBy("_path").orderBy("_mid")
-    numbered = raw.withColumn("_chunk", F.row_number().over(in_file))
+    first = raw.groupBy("_path").agg(F.min("_mid").alias("_first"))
+    located = raw.join(first, "_path").withColumn("_chunk", F.col("_mid") - F.col("_first"))
     # The separator consumed the marker of every record but the first.
-    text = F.when(F.col("_chunk") == 1, F.col("value")).otherwise(
+    text = F.when(F.col("_chunk") == 0, F.col("value")).otherwise(
         F.concat(F.lit(wf.RECORD_MARKER), F.col("value"))
     )
-    # A marker after a lone CR is a boundary too; split those after the fact.
-    pieces = numbered.select(
-        "_path", "_chunk",
-        F.posexplode(wf.split_at_markers(text)).alias("_pos", "record"),
-    )
+    pieces = located.select("_path", "_chunk", wf.split_at_markers(text).alias("_pieces")).withColumn(
+        "_n", F.size("_pieces").cast("long"))
+    counted = prefix_sum_in_groups(pieces, ["_path"], "_chunk", "_n", "_before")
     # Paths in file metadata are URL-encoded URIs; compare on the decoded
     # path part of the root, whatever scheme spelling the listing used.
     root_part = _root_path(spark, root)
     decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
     at = F.locate(root_part, decoded)
     rel = F.when(at > 0, decoded.substr(at + F.lit(len(root_part)), F.length(decoded))).otherwise(decoded)
-    order = Window.partitionBy("_path").orderBy("_chunk", "_pos")
-    return pieces.select(
-        rel.alias("source_path"),
-        base_name(rel).alias("source_file"),
-        (F.row_number().over(order) - 1).cast("long").alias("record_no"),
+    exploded = counted.select(rel.alias("source_path"), "_before",
+                              F.posexplode("_pieces").alias("_pos", "record"))
+    return exploded.select(
+        "source_path",
+        base_name("source_path").alias("source_file"),
+        (F.col("_before") + F.col("_pos")).cast("long").alias("record_no"),
         "record",
     )
 
@@ -179,14 +184,15 @@ def extract_documents(records: DataFrame, min_chars: int = 200, max_chars: int =
 
 def cap_per_file(docs: DataFrame, max_docs: int) -> DataFrame:
     """At most ``max_docs`` documents per file, the first in file order.
-    For caps up to Spark's window-group-limit threshold (1,000 by default)
-    the rank filter runs partially before the shuffle, so a huge file sends
-    only its first rows."""
+
+    A document's rank in its file is the number of documents before it,
+    a blocked prefix count over ``record_no`` (unique within a file), so a
+    file holding a third of all documents is never ranked by one task."""
     if max_docs <= 0:
         return docs.limit(0)
-    w = Window.partitionBy("source_path").orderBy("record_no")
-    return docs.withColumn("_rn", F.row_number().over(w)).where(
-        F.col("_rn") <= F.lit(max_docs)).drop("_rn")
+    ones = docs.withColumn("_one", F.lit(1).cast("long"))
+    ranked = prefix_sum_in_groups(ones, ["source_path"], "record_no", "_one", "_rank")
+    return ranked.where(F.col("_rank") < F.lit(max_docs)).drop("_one", "_rank")
 
 
 def ingest_counts(files: DataFrame, records: DataFrame, docs: DataFrame) -> DataFrame:
