@@ -13,7 +13,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from textsieve import schemas
-from textsieve.config import REFERENCE
+from textsieve.config import COMPAT
 from textsieve.functions import text as tx
 from textsieve.operators import clean as cl
 from textsieve.operators import reports as rp
@@ -25,7 +25,7 @@ from textsieve.sources import manifest as mf
 from textsieve.sources import tables
 from textsieve.sources import wet as wetsrc
 
-EXACT = REFERENCE.with_(num_features=None, bands=16, rows_per_band=4, min_chars=1)
+EXACT = COMPAT.with_(num_features=None, bands=16, rows_per_band=4, min_chars=1)
 
 
 def wet_rows(spark, texts, path="raw/c/f.warc.wet.gz"):
@@ -136,10 +136,10 @@ def test_exact_dedup_keeps_least_file_and_url(spark):
             ("f1", "http://c.example/1", text.upper(), len(text), 2),
             ("f1", "http://a.example/1", text.replace(",", ";"), len(text), 3),
             (None, "http://z.example/1", text, len(text), None)]
-    run = DedupRun(raw_docs(spark, rows), REFERENCE.with_(min_chars=10))
+    run = DedupRun(raw_docs(spark, rows), COMPAT.with_(min_chars=10))
     survivors = run.exact.collect()
     assert len(survivors) == 1 and survivors[0].source_file is None
-    nonnull = DedupRun(raw_docs(spark, rows[:3]), REFERENCE.with_(min_chars=10)).exact.first()
+    nonnull = DedupRun(raw_docs(spark, rows[:3]), COMPAT.with_(min_chars=10)).exact.first()
     assert (nonnull.source_file, nonnull.url) == ("f1", "http://a.example/1")
 
 
@@ -201,12 +201,12 @@ def test_crawl_time_from_file_names(spark):
 def test_repeated_url_gives_one_row_per_document(spark):
     a, b = "alpha beta gamma delta " * 15, "one two three four five six " * 15
     rows = [("f", "http://a.example/same", a, len(a), 1), ("f", "http://a.example/same", b, len(b), 2)]
-    final = DedupRun(raw_docs(spark, rows), REFERENCE).final_docs.collect()
+    final = DedupRun(raw_docs(spark, rows), COMPAT).final_docs.collect()
     assert sorted(r.text_len for r in final) == sorted([len(a), len(b)])
 
 
 def test_empty_input_gives_typed_outputs(spark):
-    run = DedupRun(spark.createDataFrame([], schemas.RAW_DOCS), REFERENCE)
+    run = DedupRun(spark.createDataFrame([], schemas.RAW_DOCS), COMPAT)
     assert run.final_docs.collect() == []
     assert [f.name for f in run.final_docs.schema.fields] == [f.name for f in schemas.FINAL_DOCS.fields]
     assert run.duplicate_audit.collect() == []

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from textsieve.config import REFERENCE, SCALE
+from textsieve.config import COMPAT, SCALE
 from textsieve.operators import similarity as sim
 from textsieve.plans.dedup import DedupRun
 from textsieve.sources.catalog import read_table
@@ -14,14 +14,14 @@ from textsieve.sources.catalog import read_table
 @pytest.fixture(scope="module")
 def runs(spark, sf001):
     raw = read_table(spark, sf001, "raw_docs")
-    return {"reference": DedupRun(raw, REFERENCE), "scale": DedupRun(raw, SCALE)}
+    return {"compat": DedupRun(raw, COMPAT), "scale": DedupRun(raw, SCALE)}
 
 
 def pair_map(df):
     return {(r.doc_id_a, r.doc_id_b): r.jaccard_distance for r in df.collect()}
 
 
-@pytest.mark.parametrize("profile", ["reference", "scale"])
+@pytest.mark.parametrize("profile", ["compat", "scale"])
 def test_pairs_within_bound_of_exact(runs, profile):
     run = runs[profile]
     exact = pair_map(run.exact_pairs())
@@ -35,7 +35,7 @@ def test_pairs_within_bound_of_exact(runs, profile):
             assert exact[key] == pytest.approx(found[key], abs=1e-12)
 
 
-@pytest.mark.parametrize("profile", ["reference", "scale"])
+@pytest.mark.parametrize("profile", ["compat", "scale"])
 def test_kept_set_within_bound(runs, profile):
     run = runs[profile]
     exact_removed = {b for _, b in pair_map(run.exact_pairs())}
@@ -45,7 +45,7 @@ def test_kept_set_within_bound(runs, profile):
 
 
 def test_run_invariants(runs):
-    run = runs["reference"]
+    run = runs["compat"]
     numbered = run.numbered.count()
     removed = run.duplicate_ids.count()
     assert run.kept.count() + removed == numbered
@@ -60,7 +60,7 @@ def test_run_invariants(runs):
 
 
 def test_reported_pairs_pass_brute_force(runs):
-    run = runs["reference"]
+    run = runs["compat"]
     feats = {r.doc_id: set(r.features) for r in run.features.collect()}
     for r in run.pairs.collect():
         a, b = feats[r.doc_id_a], feats[r.doc_id_b]
@@ -69,7 +69,7 @@ def test_reported_pairs_pass_brute_force(runs):
 
 
 def test_signature_json_round_trip(runs):
-    run = runs["reference"]
+    run = runs["compat"]
     sigs = run.signatures.select("doc_id", "signature")
     final = run.final_docs.select("doc_id", "minhash_signature_json").where(
         F.col("minhash_signature_json").isNotNull())
@@ -81,7 +81,7 @@ def test_signature_json_round_trip(runs):
 
 
 def test_signatures_do_not_depend_on_layout(spark, runs):
-    feats = runs["reference"].features
+    feats = runs["compat"].features
     from textsieve.operators.features import minhash_signatures
 
     one = {r.doc_id: list(r.signature) for r in minhash_signatures(feats.repartition(1), 4, 42).collect()}
@@ -90,7 +90,7 @@ def test_signatures_do_not_depend_on_layout(spark, runs):
 
 
 def test_recall_meets_expectation(runs):
-    run = runs["reference"]
+    run = runs["compat"]
     exact = run.exact_pairs()
     rec = sim.lsh_recall(exact, run.candidates).first()
     expected = [sim.expected_candidate_probability(1 - r.jaccard_distance, 4, 1)

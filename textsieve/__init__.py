@@ -7,6 +7,6 @@ a ``DataFrame -> DataFrame`` function, so steps compose with
 ``DataFrame.transform`` and Catalyst plans the whole chain.
 """
 
-from textsieve.config import REFERENCE, SCALE, SCALE_EXACT, DedupProfile
+from textsieve.config import COMPAT, SCALE, SCALE_EXACT, DedupProfile
 
-__all__ = ["DedupProfile", "REFERENCE", "SCALE", "SCALE_EXACT"]
+__all__ = ["DedupProfile", "COMPAT", "SCALE", "SCALE_EXACT"]

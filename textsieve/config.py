@@ -1,8 +1,8 @@
 """Settings of one deduplication run.
 
-Two profiles ship with the library.  ``REFERENCE`` keeps the long-standing
-behaviour of the job: the literal normalization, 65,536 hashed feature slots
-and four single-hash LSH tables.  ``SCALE`` is meant for whole crawls: the
+Profiles ship with the library.  ``COMPAT`` keeps keys and ids compatible
+with tables already published: the literal normalization, 65,536 hashed
+feature slots and four single-hash LSH tables.  ``SCALE`` is meant for whole crawls: the
 intended normalization, unfolded 64-bit shingle hashes and 16 bands of 4 rows.
 Neither profile caps files or documents; the caps exist for parity runs only.
 """
@@ -46,7 +46,7 @@ class DedupProfile:
         return replace(self, **changes)
 
 
-REFERENCE = DedupProfile()
+COMPAT = DedupProfile()
 
 SCALE = DedupProfile(
     normalization="intended",

@@ -71,13 +71,13 @@ def lower_for_ascii_key(text) -> Column:
 
 
 def normalize_literal(text, max_chars: int) -> Column:
-    """The dedup key exactly as the job has always computed it.
+    """The dedup key of published tables (the ``literal`` mode).
 
     The job's link, www and number patterns were written with doubled
     backslashes inside raw strings, so the link and www patterns can never
     match lower-cased text, the symbol class keeps backslashes, and the
-    number pattern only matches the literal text \\b\\d...\\b.  Reproducing
-    that keeps keys comparable with earlier published crawls.
+    number pattern only matches the literal text \\b\\d...\\b.  Keeping
+    that behaviour keeps keys comparable with crawls published before.
     """
     t = lower_for_ascii_key(text)
     t = F.regexp_replace(t, r"[^a-z0-9\\]+", " ")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.config import REFERENCE, DedupProfile
+from textsieve.config import COMPAT, DedupProfile
 from textsieve.functions import text as tx
 from textsieve.operators.once import compute_once
 
@@ -44,13 +44,13 @@ def filter_blocked_urls(df: DataFrame, url_col: str = "url",
     return df.filter(~tx.blocked_url(url_col, terms))
 
 
-def gate_documents(raw: DataFrame, profile: DedupProfile = REFERENCE) -> DataFrame:
+def gate_documents(raw: DataFrame, profile: DedupProfile = COMPAT) -> DataFrame:
     """Raw documents that pass the length and blocked-URL gates, with domain."""
     gated = filter_blocked_urls(filter_min_length(raw, "text_len", profile.min_chars))
     return with_domain(gated)
 
 
-def with_text_norm(df: DataFrame, profile: DedupProfile = REFERENCE,
+def with_text_norm(df: DataFrame, profile: DedupProfile = COMPAT,
                    text_col: str = "text") -> DataFrame:
     """Add ``text_norm``, computed once per row even under later filters."""
     return compute_once(
@@ -58,7 +58,7 @@ def with_text_norm(df: DataFrame, profile: DedupProfile = REFERENCE,
     )
 
 
-def clean_documents(raw: DataFrame, profile: DedupProfile = REFERENCE) -> DataFrame:
+def clean_documents(raw: DataFrame, profile: DedupProfile = COMPAT) -> DataFrame:
     """Gated documents with ``text_norm``, kept while the normalized text
     still has ``min_chars`` characters (non-Latin pages often fail here, as
     their letters become spaces)."""
@@ -69,7 +69,7 @@ def clean_documents(raw: DataFrame, profile: DedupProfile = REFERENCE) -> DataFr
     )
 
 
-def normalized_texts(raw: DataFrame, mode: str, profile: DedupProfile = REFERENCE) -> DataFrame:
+def normalized_texts(raw: DataFrame, mode: str, profile: DedupProfile = COMPAT) -> DataFrame:
     """One row per distinct gated text with its dedup key in ``mode``."""
     texts = gate_documents(raw, profile).select("text").distinct()
     return texts.select("text", tx.normalize("text", mode, profile.max_chars).alias("text_norm"))

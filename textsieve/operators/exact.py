@@ -3,7 +3,7 @@
 Grouping is by ``text_norm`` with partial (map-side) aggregation, so a text
 copied into a third of all rows collapses to one row per input partition
 before the shuffle; nothing collects a group's rows except the member list
-of the duplicate-group report, whose contract is that list.
+of the duplicate-group report, whose definition is that list.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.config import REFERENCE, DedupProfile
+from textsieve.config import COMPAT, DedupProfile
 from textsieve.functions import text as tx
 
 # Universal hashing (a*x + b) mod p with the Mersenne prime 2^31 - 1: every
@@ -31,7 +31,7 @@ def shingle(df: DataFrame, n: int = 2, col: str = "tokens") -> DataFrame:
     return df.withColumn("shingles", tx.shingles_of(col, n))
 
 
-def with_shingles(docs: DataFrame, profile: DedupProfile = REFERENCE) -> DataFrame:
+def with_shingles(docs: DataFrame, profile: DedupProfile = COMPAT) -> DataFrame:
     """Add ``n_tokens`` and ``shingles``.  Tokens are a column of their own
     first, so the n-gram lambda reads the split array instead of re-splitting
     per element."""

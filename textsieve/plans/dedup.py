@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.config import REFERENCE, DedupProfile
+from textsieve.config import COMPAT, DedupProfile
 from textsieve.operators import clean as cl
 from textsieve.operators import exact as ex
 from textsieve.operators import features as fe
@@ -38,7 +38,7 @@ def assign_doc_ids(survivors: DataFrame) -> DataFrame:
 class DedupRun:
     """All stages of deduplicating ``raw`` under ``profile``."""
 
-    def __init__(self, raw: DataFrame, profile: DedupProfile = REFERENCE):
+    def __init__(self, raw: DataFrame, profile: DedupProfile = COMPAT):
         self.raw = spread(raw)
         self.profile = profile
 

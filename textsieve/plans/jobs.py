@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.config import REFERENCE, SCALE, SCALE_EXACT, DedupProfile
+from textsieve.config import COMPAT, SCALE, SCALE_EXACT, DedupProfile
 from textsieve.operators import clean as cl
 from textsieve.operators import exact as ex
 from textsieve.operators import features as fe
@@ -32,7 +32,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_docs")
 
 
-def _run(spark: SparkSession, data_dir: str, profile: DedupProfile = REFERENCE) -> DedupRun:
+def _run(spark: SparkSession, data_dir: str, profile: DedupProfile = COMPAT) -> DedupRun:
     return DedupRun(_raw(spark, data_dir), profile)
 
 
@@ -124,7 +124,7 @@ def assign_doc_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_documents(spark: SparkSession, data_dir: str, max_docs: int = 2000) -> DataFrame:
     """The first ``max_docs`` numbered documents, the job's optional cap."""
-    run = _run(spark, data_dir, REFERENCE.with_(max_docs=max_docs))
+    run = _run(spark, data_dir, COMPAT.with_(max_docs=max_docs))
     return run.capped.select("doc_id", "source_file", "url", "record_no", "domain", "text_norm")
 
 
@@ -171,7 +171,7 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lsh_bucket_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """The largest LSH buckets of the reference banding and the candidate
+    """The largest LSH buckets of the compat banding and the candidate
     pairs each one generates."""
     run = _run(spark, data_dir)
     return sim.lsh_bucket_report(run.signatures, run.profile.bands, run.profile.rows_per_band, top)
@@ -244,7 +244,7 @@ def duplication_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_recall(spark: SparkSession, data_dir: str, bands: int = 4, rows: int = 1) -> DataFrame:
     """Share of exact near-duplicate pairs that LSH finds for a banding."""
-    run = _run(spark, data_dir, REFERENCE.with_(bands=bands, rows_per_band=rows))
+    run = _run(spark, data_dir, COMPAT.with_(bands=bands, rows_per_band=rows))
     return sim.lsh_recall(run.exact_pairs(), run.candidates)
 
 
@@ -261,7 +261,7 @@ def _write_run(spark: SparkSession, run: DedupRun, output_base: str | None) -> d
 
 
 def deduplicate_crawl(spark: SparkSession, data_dir: str, output_base: str | None = None) -> DataFrame:
-    """Deduplicate the raw documents in the reference profile, write
+    """Deduplicate the raw documents in the compat profile, write
     final_docs and duplicate_audit under ``<output_base>/<crawl>/`` and
     return final_docs as written."""
     paths = _write_run(spark, _run(spark, data_dir), output_base)
@@ -451,6 +451,6 @@ def run_crawl(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-
     records = wetsrc.split_record_rows(_records(spark, data_dir))
     outs = crawl_plan.run_crawl(
         spark, records, read_table(spark, data_dir, "stored_objects"), base, name,
-        REFERENCE.with_(crawl_id=crawl_id), table_location=f"{base}/table",
+        COMPAT.with_(crawl_id=crawl_id), table_location=f"{base}/table",
     )
     return tables.read_table_rows(spark, outs.table)
