@@ -3,8 +3,8 @@
 ``Window.orderBy(...)`` with no partition key pulls every row into one task.
 Instead the rows are range-partitioned by a global sort (Spark samples the
 keys, so one heavy key value does not fill one partition), each partition
-counts its rows, and a running total over those per-partition counts (one
-row per partition, a bounded table) gives every partition its offset.
+counts its rows, and a running total over those per-partition counts gives
+every partition its offset.
 """
 
 from __future__ import annotations
@@ -20,27 +20,32 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row position in 33 bits
 def with_row_index(df: DataFrame, order: list[Column], name: str, start: int = 0) -> DataFrame:
     """Add ``name`` = start, start+1, ... in ``order``; dense and independent
     of the input partitioning.  Rows equal in every sort key are
-    interchangeable.  The result is materialized, because the numbering
-    depends on how the sort partitioned the rows."""
+    interchangeable.
+
+    The sorted rows are materialized once, because the numbering depends on
+    how the sort partitioned them.  As ``RDD.zipWithIndex`` does, one small
+    job then brings the row count of each partition (one number per
+    partition, never row data) to the driver; the offsets become a literal
+    array, so every consumer reads the table and adds two numbers."""
     sorted_rows = df.orderBy(*order).withColumn("_ix_mid", F.monotonically_increasing_id())
     sorted_rows = materialize(sorted_rows, "row-index")
     part = F.shiftright(F.col("_ix_mid"), _POS_BITS)
     pos = F.col("_ix_mid") - F.shiftleft(part, _POS_BITS)
-    sizes = sorted_rows.groupBy(part.alias("_ix_part")).agg(F.count(F.lit(1)).alias("_ix_n"))
-    # One row per partition: the running total is over a bounded table.
-    offsets = sizes.select(
-        "_ix_part",
-        (
-            F.sum("_ix_n").over(
-                Window.orderBy("_ix_part").rowsBetween(Window.unboundedPreceding, -1)
-            )
-        ).alias("_ix_offset"),
-    ).fillna(0, ["_ix_offset"])
-    out = sorted_rows.join(F.broadcast(offsets), part == F.col("_ix_part"))
-    return out.select(
-        (F.col("_ix_offset") + pos + F.lit(start)).alias(name),
-        *[c for c in df.columns],
-    )
+    sizes = {
+        r["_ix_part"]: r["_ix_n"]
+        for r in sorted_rows.groupBy(part.alias("_ix_part"))
+        .agg(F.count(F.lit(1)).alias("_ix_n"))
+        .collect()
+    }
+    offsets, total = [], start
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(p, 0)
+    if not offsets:
+        return sorted_rows.select(F.lit(start).cast("long").alias(name), *df.columns)
+    table = F.array(*[F.lit(o).cast("long") for o in offsets])
+    index = F.element_at(table, (part + 1).cast("int")) + pos
+    return sorted_rows.select(index.alias(name), *df.columns)
 
 
 def prefix_sum_in_groups(
