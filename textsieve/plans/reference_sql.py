@@ -166,9 +166,10 @@ SELECT count(*) AS total_docs, count(DISTINCT domain) AS unique_domains,
        count(DISTINCT crawl_date) AS crawl_dates, avg(text_len) AS avg_text_length
 FROM published_docs"""
 
-_FINAL_COLUMNS = ("crawl_id, crawl_date, crawl_file_timestamp, doc_id, source_file, domain, url, "
-                  "text, text_len, text_norm, minhash_signature_json, minhash_num_tables, "
-                  "dedup_method, record_status")
+# Timestamps are returned as UTC wall-clock values, as the jobs return them.
+_FINAL_COLUMNS = ("crawl_id, crawl_date, timezone('UTC', crawl_file_timestamp) AS crawl_file_timestamp, "
+                  "doc_id, source_file, domain, url, text, text_len, text_norm, "
+                  "minhash_signature_json, minhash_num_tables, dedup_method, record_status")
 
 PREVIEW_PUBLISHED_DOCS = f"""
 SELECT CAST(row_number() OVER (ORDER BY crawl_date NULLS FIRST, source_file NULLS FIRST,
