@@ -10,13 +10,6 @@ from textsieve.functions import text as tx
 from textsieve.operators.features import signature_json
 
 
-def crawl_times(df: DataFrame, file_col: str = "source_file") -> DataFrame:
-    """Add the crawl file time and date parsed from the file name."""
-    return df.withColumn("crawl_file_timestamp", tx.crawl_timestamp(file_col)).withColumn(
-        "crawl_date", tx.crawl_date(file_col)
-    )
-
-
 def crawl_time_from_file(raw: DataFrame) -> DataFrame:
     """One row per distinct file name with its raw digits, time and date."""
     files = raw.select("source_file").where(F.col("source_file").isNotNull()).distinct()
