@@ -328,3 +328,19 @@ def test_partitioned_output_with_null_dates_and_no_rows(spark):
     empty_path = tempfile.mkdtemp(prefix="final-empty-") + "/out"
     tables.write_partitioned(spark.createDataFrame([], schemas.FINAL_DOCS), empty_path)
     assert tables.read_outputs(spark, empty_path).schema == schemas.FINAL_DOCS
+
+
+def test_list_objects_reads_only_the_listing(spark):
+    root = tempfile.mkdtemp(prefix="bucket-")
+    for rel in ["raw/C/a.warc.wet.gz", "raw/C/retry/a.warc.wet.gz", "raw/C/x.warc.wet.gz.part",
+                "raw/D/b.warc.wet.gz"]:
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(b"made-up bytes")
+    objs = mf.list_objects(spark, root)
+    assert sorted(r.object_path for r in objs.collect()) == [
+        "raw/C/a.warc.wet.gz", "raw/C/retry/a.warc.wet.gz", "raw/C/x.warc.wet.gz.part",
+        "raw/D/b.warc.wet.gz"]
+    listed = mf.list_wet_files(objs, "C", None).collect()
+    assert [r.object_path for r in listed] == ["raw/C/a.warc.wet.gz", "raw/C/retry/a.warc.wet.gz"]
+    assert [r.rank for r in listed] == [1, 2] and listed[0].size_bytes == 13

@@ -22,6 +22,7 @@ from textsieve.functions import wet as wf
 from textsieve.operators.clean import bound_text
 from textsieve.operators.indexing import prefix_sum_in_groups
 from textsieve.operators.once import compute_once
+from textsieve.storage import relative_to
 
 WET_SUFFIX = ".warc.wet.gz"
 
@@ -109,12 +110,7 @@ def records_from_chunks(spark: SparkSession, chunks: DataFrame, root: str) -> Da
     pieces = located.select("_path", "_chunk", wf.split_at_markers(text).alias("_pieces")).withColumn(
         "_n", F.size("_pieces").cast("long"))
     counted = prefix_sum_in_groups(pieces, ["_path"], "_chunk", "_n", "_before")
-    # Paths in file metadata are URL-encoded URIs; compare on the decoded
-    # path part of the root, whatever scheme spelling the listing used.
-    root_part = _root_path(spark, root)
-    decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
-    at = F.locate(root_part, decoded)
-    rel = F.when(at > 0, decoded.substr(at + F.lit(len(root_part)), F.length(decoded))).otherwise(decoded)
+    rel = relative_to(spark, root, F.col("_path"))
     exploded = counted.select(rel.alias("source_path"), "_before",
                               F.posexplode("_pieces").alias("_pos", "record"))
     return exploded.select(
@@ -125,14 +121,6 @@ def records_from_chunks(spark: SparkSession, chunks: DataFrame, root: str) -> Da
     )
 
 
-def _root_path(spark: SparkSession, root: str) -> str:
-    """The path part of the qualified root, ending with '/'."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(path).toUri().getPath()).rstrip("/") + "/"
-
-
 def _drop_invalid_utf8(df: DataFrame, col: str) -> DataFrame:
     from pyspark.sql.functions import pandas_udf
 

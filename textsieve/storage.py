@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,3 +56,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+def relative_to(spark: SparkSession, root: str, uri: Column) -> Column:
+    """Path of ``uri`` (a file URI from Spark's file metadata, URL-encoded)
+    relative to ``root``, compared on the decoded path part so any scheme
+    spelling of the root matches."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root_part = str(fs.makeQualified(path).toUri().getPath()).rstrip("/") + "/"
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    at = F.locate(root_part, decoded)
+    return F.when(at > 0, decoded.substr(at + F.lit(len(root_part)), F.length(decoded))).otherwise(decoded)
