@@ -11,9 +11,10 @@ from textsieve.plans.dedup import DedupRun
 from textsieve.sources.catalog import read_table
 
 
-@pytest.fixture(scope="module")
-def runs(spark, sf001):
-    raw = read_table(spark, sf001, "raw_docs")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def runs(request, spark, sf001, odd_dir):
+    folder = sf001 if request.param == "sf0.01" else odd_dir
+    raw = read_table(spark, folder, "raw_docs")
     return {"compat": DedupRun(raw, COMPAT), "scale": DedupRun(raw, SCALE)}
 
 
