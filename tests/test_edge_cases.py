@@ -219,6 +219,12 @@ def test_row_index_is_dense_and_partition_independent(spark):
     one = {(r.a, r.b, r.c): r.ix for r in with_row_index(df.repartition(1), order, "ix").collect()}
     many = {(r.a, r.b, r.c): r.ix for r in with_row_index(df.repartition(7), order, "ix").collect()}
     assert one == many
+    texts = df.withColumn("t", F.format_string("text-%05d", "c"))
+    by_text = [F.col("a"), F.col("b"), F.col("t")]
+    full = {(r.a, r.b, r.t): r.ix for r in with_row_index(texts, by_text, "ix").collect()}
+    ranged = with_row_index(texts.repartition(3), by_text, "ix",
+                            range_order=[F.col("a"), F.col("b"), F.substring("t", 1, 7)])
+    assert {(r.a, r.b, r.t): r.ix for r in ranged.collect()} == full
     assert sorted(one.values()) == list(range(300))
     assert [k for k, _ in sorted(one.items(), key=lambda kv: kv[1])] == sorted(one)
 

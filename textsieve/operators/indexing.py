@@ -17,17 +17,28 @@ from textsieve.storage import materialize
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in 33 bits
 
 
-def with_row_index(df: DataFrame, order: list[Column], name: str, start: int = 0) -> DataFrame:
+def with_row_index(df: DataFrame, order: list[Column], name: str, start: int = 0,
+                   range_order: list[Column] | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... in ``order``; dense and independent
     of the input partitioning.  Rows equal in every sort key are
     interchangeable.
 
+    ``range_order`` may replace the last sort key by a bounded prefix of it
+    for the range partitioning, whose key samples travel to the driver:
+    rows are ranged by the short keys and sorted by the full ones within
+    each partition.  Truncating only the last key keeps the global order
+    exact, since rows with equal short keys share a partition.
+
     The sorted rows are materialized once, because the numbering depends on
     how the sort partitioned them.  As ``RDD.zipWithIndex`` does, one small
     job then brings the row count of each partition (one number per
     partition, never row data) to the driver; the offsets become a literal
     array, so every consumer reads the table and adds two numbers."""
-    sorted_rows = df.orderBy(*order).withColumn("_ix_mid", F.monotonically_increasing_id())
+    if range_order is None:
+        ranged = df.orderBy(*order)
+    else:
+        ranged = df.repartitionByRange(*range_order).sortWithinPartitions(*order)
+    sorted_rows = ranged.withColumn("_ix_mid", F.monotonically_increasing_id())
     sorted_rows = materialize(sorted_rows, "row-index")
     part = F.shiftright(F.col("_ix_mid"), _POS_BITS)
     pos = F.col("_ix_mid") - F.shiftleft(part, _POS_BITS)

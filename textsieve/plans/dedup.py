@@ -31,8 +31,11 @@ NUMBER_ORDER = ["source_file", "url", "record_no", "text"]
 
 def assign_doc_ids(survivors: DataFrame) -> DataFrame:
     """doc_id = 0, 1, ... in (source_file, url, record_no, text) order,
-    NULLs first; dense and independent of partitioning."""
-    return with_row_index(survivors, [F.col(c).asc_nulls_first() for c in NUMBER_ORDER], "doc_id")
+    NULLs first; dense and independent of partitioning.  The range sampler
+    sees only the first 64 characters of the text."""
+    order = [F.col(c).asc_nulls_first() for c in NUMBER_ORDER]
+    ranges = order[:-1] + [F.substring("text", 1, 64).asc_nulls_first()]
+    return with_row_index(survivors, order, "doc_id", range_order=ranges)
 
 
 class DedupRun:
