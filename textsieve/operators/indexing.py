@@ -17,6 +17,13 @@ from textsieve.storage import materialize
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in 33 bits
 
 
+def sort_globally(df: DataFrame, order: list[Column], range_order: list[Column]) -> DataFrame:
+    """``df.orderBy(*order)`` whose range partitioning samples ``range_order``
+    instead: the same keys with the last one cut to a bounded prefix, so long
+    texts never travel to the driver as range samples."""
+    return df.repartitionByRange(*range_order).sortWithinPartitions(*order)
+
+
 def with_row_index(df: DataFrame, order: list[Column], name: str, start: int = 0,
                    range_order: list[Column] | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... in ``order``; dense and independent
@@ -34,10 +41,7 @@ def with_row_index(df: DataFrame, order: list[Column], name: str, start: int = 0
     job then brings the row count of each partition (one number per
     partition, never row data) to the driver; the offsets become a literal
     array, so every consumer reads the table and adds two numbers."""
-    if range_order is None:
-        ranged = df.orderBy(*order)
-    else:
-        ranged = df.repartitionByRange(*range_order).sortWithinPartitions(*order)
+    ranged = df.orderBy(*order) if range_order is None else sort_globally(df, order, range_order)
     sorted_rows = ranged.withColumn("_ix_mid", F.monotonically_increasing_id())
     sorted_rows = materialize(sorted_rows, "row-index")
     part = F.shiftright(F.col("_ix_mid"), _POS_BITS)

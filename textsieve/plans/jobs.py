@@ -20,6 +20,7 @@ from textsieve.operators import reports as rp
 from textsieve.operators import similarity as sim
 from textsieve import schemas
 from textsieve.plans import crawl as crawl_plan
+from textsieve.operators.indexing import sort_globally
 from textsieve.plans.dedup import DedupRun
 from textsieve.sources import jsonl, tables
 from textsieve.sources import manifest as mf
@@ -95,15 +96,23 @@ def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- exact deduplication ---------------------------------------------------
 
+def _largest_groups_first(groups: DataFrame) -> DataFrame:
+    """Count descending, then text; ranged on a 64-character text prefix."""
+    order = [F.desc("doc_count"), F.asc("text_norm")]
+    ranges = [F.desc("doc_count"), F.substring("text_norm", 1, 64).asc()]
+    return sort_globally(groups, order, ranges)
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated normalized texts with their counts and members."""
-    return _run(spark, data_dir).exact_groups.orderBy(F.desc("doc_count"), "text_norm")
+    """Repeated normalized texts with their counts and members, largest
+    groups first."""
+    return _largest_groups_first(_run(spark, data_dir).exact_groups)
 
 
 def exact_groups_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate groups that span files or domains (mirrored content)."""
-    return ex.exact_groups_across_files(_run(spark, data_dir).clean).orderBy(
-        F.desc("doc_count"), "text_norm")
+    groups = ex.exact_groups_across_files(_run(spark, data_dir).clean)
+    return _largest_groups_first(groups)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
