@@ -350,3 +350,29 @@ def test_list_objects_reads_only_the_listing(spark):
     listed = mf.list_wet_files(objs, "C", None).collect()
     assert [r.object_path for r in listed] == ["raw/C/a.warc.wet.gz", "raw/C/retry/a.warc.wet.gz"]
     assert [r.rank for r in listed] == [1, 2] and listed[0].size_bytes == 13
+
+
+def test_cap_counts_extracted_documents_per_path(spark):
+    long_body = "word " * 60
+    recs = [
+        "WARC/1.0\nWARC-Type: warcinfo\n\ninfo\n",
+        "WARC/1.0\nWARC-Type: conversion\nWARC-Target-URI: http://a.example/short\n\ntoo short\n",
+        f"WARC/1.0\nWARC-Type: conversion\nWARC-Target-URI: http://a.example/xxx-page\n\n{long_body}\n",
+        f"WARC/1.0\nWARC-Type: conversion\nWARC-Target-URI: http://a.example/third\n\n{long_body}\n",
+        f"WARC/1.0\nWARC-Type: conversion\nWARC-Target-URI: http://a.example/fourth\n\n{long_body}\n",
+    ]
+    rows = [(i, p, i, r) for p in ("raw/C/f.warc.wet.gz", "raw/C/retry/f.warc.wet.gz")
+            for i, r in enumerate(recs)]
+    df = spark.createDataFrame([(k, *r[1:]) for k, r in enumerate(rows)], schemas.WET_RECORDS)
+    docs = wetsrc.extract_documents(wetsrc.split_record_rows(df))
+    capped = wetsrc.cap_per_file(docs, 2).collect()
+    by_path = {}
+    for r in capped:
+        by_path.setdefault(r.source_path, []).append(r.url)
+    assert {p: sorted(u) for p, u in by_path.items()} == {
+        "raw/C/f.warc.wet.gz": ["http://a.example/third", "http://a.example/xxx-page"],
+        "raw/C/retry/f.warc.wet.gz": ["http://a.example/third", "http://a.example/xxx-page"],
+    }
+    assert wetsrc.cap_per_file(docs, 0).collect() == []
+    gated = cl.filter_blocked_urls(wetsrc.cap_per_file(docs, 2))
+    assert sorted({r.url for r in gated.collect()}) == ["http://a.example/third"]
