@@ -376,3 +376,23 @@ def test_cap_counts_extracted_documents_per_path(spark):
     assert wetsrc.cap_per_file(docs, 0).collect() == []
     gated = cl.filter_blocked_urls(wetsrc.cap_per_file(docs, 2))
     assert sorted({r.url for r in gated.collect()}) == ["http://a.example/third"]
+
+
+def test_rows_join_into_one_file_text(spark):
+    """Rows are consecutive slices of a file: a row that does not end with a
+    line break runs on into the next, and a marker only starts a record at the
+    start of a line."""
+    rows = [
+        "WARC/1.0\nWARC-Type: conversion\nWARC-Target-URI: http://a.example/1\n\nfirst part ",
+        "WARC/1.0 mid-line is text\n",
+        "more body\n",
+        "WARC/1.0\nWARC-Type: warcinfo\n\nx\n",
+        "WARC/1.0\nWARC-Type: conversion\n\nends without break",
+        "\nWARC/1.0\nWARC-Type: conversion\n\nlast\n",
+    ]
+    got = wetsrc.split_record_rows(wet_rows(spark, rows)).orderBy("record_no").collect()
+    text = "".join(rows)[:-1]
+    want = text.split("\nWARC/1.0")
+    want = [want[0]] + ["WARC/1.0" + w for w in want[1:]]
+    assert [r.record for r in got] == want
+    assert [r.record_no for r in got] == list(range(len(want)))

@@ -101,3 +101,29 @@ def prefix_sum_in_groups(
     return joined.withColumn(name, F.col("_ps_offset") + F.col("_ps_local")).drop(
         "_ps_block", "_ps_local", "_ps_offset"
     )
+
+
+def previous_in_groups(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    value_col: str,
+    name: str,
+    block_rows: int = 4096,
+) -> DataFrame:
+    """Add ``name`` = ``value_col`` of the previous row of the same group in
+    ``order_col`` order (NULL for the first row), without a window over a
+    whole group: a lag inside blocks of ``block_rows`` positions, and for the
+    first row of a block the last value of the nearest earlier block."""
+    block = F.floor(F.col(order_col) / F.lit(block_rows))
+    with_block = df.withColumn("_pv_block", block)
+    keys = group_cols + ["_pv_block"]
+    in_block = Window.partitionBy(*keys).orderBy(order_col)
+    local = with_block.withColumn("_pv_lag", F.lag(value_col).over(in_block)).withColumn(
+        "_pv_first", F.row_number().over(in_block) == 1)
+    lasts = with_block.groupBy(*keys).agg(F.max_by(value_col, order_col).alias("_pv_last"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pv_block")
+    carried = lasts.select(*keys, F.lag("_pv_last").over(earlier).alias("_pv_carry"))
+    joined = local.join(carried, keys)
+    value = F.when(F.col("_pv_first"), F.col("_pv_carry")).otherwise(F.col("_pv_lag"))
+    return joined.withColumn(name, value).drop("_pv_block", "_pv_lag", "_pv_first", "_pv_carry")

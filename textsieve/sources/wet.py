@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from textsieve.functions import wet as wf
 from textsieve.operators.clean import bound_text
-from textsieve.operators.indexing import prefix_sum_in_groups
+from textsieve.operators.indexing import prefix_sum_in_groups, previous_in_groups
 from textsieve.operators.once import compute_once
 from textsieve.storage import relative_to
 
@@ -33,28 +33,64 @@ def base_name(path_col) -> F.Column:
 
 
 def split_record_rows(rows: DataFrame) -> DataFrame:
-    """Records of files stored one written record per row.
-
-    A file's text is its rows in ``record_no`` order.  Each row is split at
-    lines that begin with the marker (a body line quoting it starts a new
-    record); new numbers are the count of records in earlier rows of the
-    file plus the position inside the row, computed with a blocked prefix sum
-    so a huge file is never numbered by one task.  Rows are expected to
-    start with the marker and end with a line break, as WET writers emit.
+    """Records of files stored as rows of text in ``record_no`` order.
+
+    A file's text is its rows joined in order.  Each row is split at lines
+    that begin with the marker (a body line quoting it starts a new record).
+    A row's first piece continues the previous row's last record unless the
+    row starts with the marker right after a line break; such records that
+    span rows are rare and are the only ones reassembled by a grouping.
+    Records are numbered by a blocked prefix sum of record starts, and the
+    previous row's ending comes from a blocked lag, so no step handles a
+    whole file in one task.
     """
-    pieces = rows.select(
+    text = wf.lf_newlines(F.col("record"))
+    rows = rows.select(
         "source_path",
         F.col("record_no").alias("_row_no"),
-        wf.split_at_markers("record").alias("_pieces"),
-    ).withColumn("_n", F.size("_pieces").cast("long"))
-    numbered = prefix_sum_in_groups(pieces, ["source_path"], "_row_no", "_n", "_before")
-    exploded = numbered.select(
-        "source_path", "_before", F.posexplode("_pieces").alias("_pos", "record")
+        text.startswith(wf.RECORD_MARKER).alias("_starts_marker"),
+        text.endswith("\n").alias("_ends_break"),
+        F.split(wf.drop_final_lf(text), wf.MARKER_BOUNDARY).alias("_pieces"),
     )
-    return exploded.select(
+    rows = previous_in_groups(rows, ["source_path"], "_row_no", "_ends_break", "_prev_break")
+    # NULL previous ending: the file's first row, which always starts a record.
+    cont = F.col("_prev_break").isNotNull() & ~(F.col("_starts_marker") & F.col("_prev_break"))
+    rows = rows.withColumn("_cont", cont).withColumn(
+        "_starts", F.size("_pieces").cast("long") - F.col("_cont").cast("long"))
+    numbered = prefix_sum_in_groups(rows, ["source_path"], "_row_no", "_starts", "_before")
+    pieces = numbered.select(
+        "source_path", "_row_no", "_before", "_cont", "_prev_break",
+        F.posexplode("_pieces").alias("_pos", "_text"),
+    ).select(
+        "source_path",
+        "_row_no",
+        "_pos",
+        (F.col("_before") + F.col("_pos") - F.col("_cont").cast("long")).alias("record_no"),
+        (F.col("_cont") & (F.col("_pos") == 0)).alias("_joins_previous"),
+        # A continued piece follows the previous row's text: after a line
+        # break (the previous row's dropped final LF) or directly.
+        F.when(F.col("_cont") & (F.col("_pos") == 0) & F.col("_prev_break"), F.lit("\n"))
+        .otherwise(F.lit("")).alias("_sep"),
+        "_text",
+    )
+    spanning = pieces.where("_joins_previous").select("source_path", "record_no").distinct()
+    single = pieces.join(spanning, ["source_path", "record_no"], "left_anti").select(
+        "source_path", "record_no", F.col("_text").alias("record"))
+    parts = pieces.join(spanning, ["source_path", "record_no"], "left_semi")
+    merged = parts.groupBy("source_path", "record_no").agg(
+        F.array_join(
+            F.transform(
+                F.sort_array(F.collect_list(F.struct("_row_no", "_pos", "_sep", "_text"))),
+                lambda p: F.concat(p["_sep"], p["_text"]),
+            ),
+            "",
+        ).alias("record")
+    )
+    records = single.unionByName(merged)
+    return records.select(
         "source_path",
         base_name("source_path").alias("source_file"),
-        (F.col("_before") + F.col("_pos")).cast("long").alias("record_no"),
+        F.col("record_no").cast("long").alias("record_no"),
         "record",
     )
 
