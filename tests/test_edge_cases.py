@@ -396,3 +396,15 @@ def test_rows_join_into_one_file_text(spark):
     want = [want[0]] + ["WARC/1.0" + w for w in want[1:]]
     assert [r.record for r in got] == want
     assert [r.record_no for r in got] == list(range(len(want)))
+
+
+def test_crlf_split_across_rows_is_one_break(spark):
+    rows = [
+        "WARC/1.0\r\nWARC-Type: conversion\r\nWARC-Target-URI: http://a.example/1\r\n\r\nbody\r",
+        "\nWARC/1.0\r\nWARC-Type: warcinfo\r\n\r\ninfo\r\n",
+    ]
+    got = wetsrc.split_record_rows(wet_rows(spark, rows)).orderBy("record_no").collect()
+    assert [r.record for r in got] == [
+        "WARC/1.0\nWARC-Type: conversion\nWARC-Target-URI: http://a.example/1\n\nbody",
+        "WARC/1.0\nWARC-Type: warcinfo\n\ninfo",
+    ]

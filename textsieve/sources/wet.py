@@ -44,15 +44,22 @@ def split_record_rows(rows: DataFrame) -> DataFrame:
     previous row's ending comes from a blocked lag, so no step handles a
     whole file in one task.
     """
-    text = wf.lf_newlines(F.col("record"))
+    raw = F.col("record")
+    ending = F.struct(raw.endswith("\r").alias("cr"),
+                      (raw.endswith("\n") | raw.endswith("\r")).alias("brk"))
+    rows = rows.select("source_path", F.col("record_no").alias("_row_no"), "record",
+                       ending.alias("_ending"))
+    rows = previous_in_groups(rows, ["source_path"], "_row_no", "_ending", "_prev")
+    # A CR ending the previous row and an LF opening this one are one CRLF.
+    joined_crlf = F.coalesce(F.col("_prev.cr"), F.lit(False)) & raw.startswith("\n")
+    text = wf.lf_newlines(F.when(joined_crlf, raw.substr(F.lit(2), F.length(raw))).otherwise(raw))
     rows = rows.select(
         "source_path",
-        F.col("record_no").alias("_row_no"),
+        "_row_no",
         text.startswith(wf.RECORD_MARKER).alias("_starts_marker"),
-        text.endswith("\n").alias("_ends_break"),
+        F.col("_prev.brk").alias("_prev_break"),
         F.split(wf.drop_final_lf(text), wf.MARKER_BOUNDARY).alias("_pieces"),
     )
-    rows = previous_in_groups(rows, ["source_path"], "_row_no", "_ends_break", "_prev_break")
     # NULL previous ending: the file's first row, which always starts a record.
     cont = F.col("_prev_break").isNotNull() & ~(F.col("_starts_marker") & F.col("_prev_break"))
     rows = rows.withColumn("_cont", cont).withColumn(
