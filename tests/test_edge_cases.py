@@ -408,3 +408,14 @@ def test_crlf_split_across_rows_is_one_break(spark):
         "WARC/1.0\nWARC-Type: conversion\nWARC-Target-URI: http://a.example/1\n\nbody",
         "WARC/1.0\nWARC-Type: warcinfo\n\ninfo",
     ]
+
+
+def test_attach_text_len_never_multiplies_rows(spark):
+    from textsieve.operators.outputs import attach_text_len
+
+    a, b = "alpha beta " * 30, "gamma delta " * 30
+    raw = raw_docs(spark, [("f", "http://a.example/u", a, 111, 1), ("f", "http://a.example/u", a, 111, 1),
+                           ("f", "http://a.example/u", b, 222, 2)])
+    kept = raw.select("source_file", "url", "text", "record_no").distinct()
+    got = sorted((r.record_no, r.text_len) for r in attach_text_len(kept, raw).collect())
+    assert got == [(1, 111), (2, 222)]

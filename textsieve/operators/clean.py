@@ -53,9 +53,13 @@ def gate_documents(raw: DataFrame, profile: DedupProfile = COMPAT) -> DataFrame:
 def with_text_norm(df: DataFrame, profile: DedupProfile = COMPAT,
                    text_col: str = "text") -> DataFrame:
     """Add ``text_norm``, computed once per row even under later filters."""
-    return compute_once(
-        df, {"text_norm": tx.normalize(text_col, profile.normalization, profile.max_chars)}
-    )
+    return normalize_text(df, profile.max_chars, profile.normalization, text_col)
+
+
+def normalize_text(docs: DataFrame, max_chars: int = 4000, mode: str = "literal",
+                   text_col: str = "text") -> DataFrame:
+    """Add the dedup key ``text_norm`` in ``mode`` ("literal" or "intended")."""
+    return compute_once(docs, {"text_norm": tx.normalize(text_col, mode, max_chars)})
 
 
 def clean_documents(raw: DataFrame, profile: DedupProfile = COMPAT) -> DataFrame:

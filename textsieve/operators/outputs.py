@@ -10,6 +10,32 @@ from textsieve.functions import text as tx
 from textsieve.operators.features import signature_json
 
 
+def with_crawl_time(docs: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Add ``crawl_file_timestamp`` (UTC) and ``crawl_date`` parsed from the
+    14 digits after ``CC-MAIN-`` in the file name; NULL when missing or not a
+    valid time."""
+    return docs.withColumn("crawl_file_timestamp", tx.crawl_timestamp(file_col)).withColumn(
+        "crawl_date", tx.crawl_date(file_col))
+
+
+def attach_signatures(kept: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Add ``minhash_signature_json``; NULL for documents without shingles."""
+    sigs = signatures.select("doc_id", signature_json(F.col("signature")).alias("minhash_signature_json"))
+    return kept.join(sigs, "doc_id", "left")
+
+
+def attach_text_len(kept: DataFrame, raw: DataFrame) -> DataFrame:
+    """Restore ``text_len`` from the raw documents.  The raw side is made
+    unique on (source_file, url, record_no, text) first, so a URL written
+    twice in one file never multiplies rows.  The deduplication itself
+    carries ``text_len`` along and does not need this join."""
+    keys = ["source_file", "url", "record_no", "text"]
+    lens = raw.groupBy(*keys).agg(F.min("text_len").alias("_raw_text_len"))
+    joined = kept.join(lens, [kept[k].eqNullSafe(lens[k]) for k in keys], "left")
+    return joined.select(*[kept[c] for c in kept.columns if c != "text_len"],
+                         F.col("_raw_text_len").alias("text_len"))
+
+
 def crawl_time_from_file(raw: DataFrame) -> DataFrame:
     """One row per distinct file name with its raw digits, time and date."""
     files = raw.select("source_file").where(F.col("source_file").isNotNull()).distinct()
@@ -26,14 +52,14 @@ def final_docs(kept: DataFrame, signatures: DataFrame | None, crawl_id: str, num
     """The 14 output columns, one row per kept document; the signature is
     NULL for documents without shingles."""
     if signatures is not None:
-        sigs = signatures.select("doc_id", signature_json(F.col("signature")).alias("_sig"))
-        docs = kept.join(sigs, "doc_id", "left")
+        docs = attach_signatures(kept, signatures)
     else:
-        docs = kept.withColumn("_sig", F.lit(None).cast("string"))
+        docs = kept.withColumn("minhash_signature_json", F.lit(None).cast("string"))
+    docs = with_crawl_time(docs)
     return docs.select(
         F.lit(crawl_id).alias("crawl_id"),
-        tx.crawl_date("source_file").alias("crawl_date"),
-        tx.crawl_timestamp("source_file").alias("crawl_file_timestamp"),
+        "crawl_date",
+        "crawl_file_timestamp",
         F.col("doc_id").cast("long").alias("doc_id"),
         "source_file",
         "domain",
@@ -41,7 +67,7 @@ def final_docs(kept: DataFrame, signatures: DataFrame | None, crawl_id: str, num
         "text",
         F.col("text_len").cast("long").alias("text_len"),
         "text_norm",
-        F.col("_sig").alias("minhash_signature_json"),
+        "minhash_signature_json",
         F.lit(num_tables).cast("int").alias("minhash_num_tables"),
         F.lit(dedup_method).alias("dedup_method"),
         F.lit("kept").alias("record_status"),

@@ -58,6 +58,12 @@ def top_counts(df: DataFrame, key: str, limit: int, count_name: str = "doc_count
     )
 
 
+def top_domains(final: DataFrame, limit: int = 15) -> DataFrame:
+    """Document count of the ``limit`` largest non-NULL domains, ties
+    settled by domain."""
+    return top_counts(final, "domain", limit)
+
+
 def docs_by_date(final: DataFrame) -> DataFrame:
     return (
         final.where(F.col("crawl_date").isNotNull())

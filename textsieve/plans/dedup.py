@@ -38,6 +38,12 @@ def assign_doc_ids(survivors: DataFrame) -> DataFrame:
     return with_row_index(survivors, order, "doc_id", range_order=ranges)
 
 
+def cap_documents(numbered: DataFrame, max_docs: int) -> DataFrame:
+    """The first ``max_docs`` numbered documents; the rest take no further
+    part (they are not passed through)."""
+    return numbered.where(F.col("doc_id") < F.lit(max_docs))
+
+
 class DedupRun:
     """All stages of deduplicating ``raw`` under ``profile``."""
 
@@ -72,7 +78,7 @@ class DedupRun:
     def capped(self) -> DataFrame:
         if self.profile.max_docs is None:
             return self.numbered
-        return self.numbered.filter(F.col("doc_id") < F.lit(self.profile.max_docs))
+        return cap_documents(self.numbered, self.profile.max_docs)
 
     # -- features and matching ------------------------------------------
     @cached_property
@@ -218,3 +224,9 @@ class DedupRun:
         self.similarity_bands().show(truncate=False)
         self.removed_by_domain().show(rows, truncate=False)
         self.cross_domain_pairs().show()
+
+
+def deduplicate(raw: DataFrame, profile: DedupProfile = COMPAT) -> DedupRun:
+    """All stages of deduplicating raw documents: ``final_docs``,
+    ``duplicate_audit`` and every report are attributes of the result."""
+    return DedupRun(raw, profile)
