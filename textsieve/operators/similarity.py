@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.operators.features import band_keys
+from textsieve.operators.once import compute_once
 from textsieve.operators.pairs import pairs_in_groups
 from textsieve.storage import materialize
 
@@ -55,14 +56,19 @@ def lsh_bucket_report(signatures: DataFrame, bands: int, rows: int, top: int = 2
 def jaccard_check(candidates: DataFrame, sets: DataFrame, set_col: str,
                   max_distance: float) -> DataFrame:
     """Exact Jaccard distance of each candidate on ``set_col`` (an array of
-    distinct values); keeps pairs strictly below ``max_distance``."""
+    distinct values); keeps pairs strictly below ``max_distance``.  The
+    intersection size is computed once per pair: left to Catalyst, the
+    distance test would be folded into the join condition and intersect the
+    two sets twice."""
     a = sets.select(F.col("doc_id").alias("doc_id_a"), F.col(set_col).alias("_set_a"))
     b = sets.select(F.col("doc_id").alias("doc_id_b"), F.col(set_col).alias("_set_b"))
     joined = candidates.join(a, "doc_id_a").join(b, "doc_id_b")
-    inter = F.size(F.array_intersect("_set_a", "_set_b"))
-    union = F.size("_set_a") + F.size("_set_b") - inter
-    dist = F.lit(1.0) - inter.cast("double") / union.cast("double")
-    scored = joined.select("doc_id_a", "doc_id_b", dist.alias("jaccard_distance"))
+    sized = compute_once(joined, {
+        "_inter": F.size(F.array_intersect("_set_a", "_set_b")),
+        "_total": F.size("_set_a") + F.size("_set_b"),
+    })
+    dist = F.lit(1.0) - F.col("_inter").cast("double") / (F.col("_total") - F.col("_inter")).cast("double")
+    scored = sized.select("doc_id_a", "doc_id_b", dist.alias("jaccard_distance"))
     return scored.filter(F.col("jaccard_distance") < F.lit(max_distance)).select(
         "doc_id_a",
         "doc_id_b",

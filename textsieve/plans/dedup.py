@@ -113,9 +113,13 @@ class DedupRun:
 
     @cached_property
     def candidates(self) -> DataFrame:
+        """Distinct LSH candidate ids, written once: the pair check and the
+        recall report both read them, and the check then runs as its own
+        stage instead of inside the skewed tile join."""
         p = self.profile
-        return sim.lsh_candidates(self.signatures, p.bands, p.rows_per_band, p.tile_rows,
-                                  1.0 - p.max_distance)
+        cands = sim.lsh_candidates(self.signatures, p.bands, p.rows_per_band, p.tile_rows,
+                                   1.0 - p.max_distance)
+        return materialize(cands, "candidates")
 
     @cached_property
     def pairs(self) -> DataFrame:
