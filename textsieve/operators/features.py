@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from textsieve.config import COMPAT, DedupProfile
 from textsieve.functions import text as tx
+from textsieve.operators.once import compute_once
 
 # Universal hashing (a*x + b) mod p with the Mersenne prime 2^31 - 1: every
 # value stays below 2^31 and a*x below 2^62, so nothing overflows a bigint.
@@ -32,10 +33,11 @@ def shingle(df: DataFrame, n: int = 2, col: str = "tokens") -> DataFrame:
 
 
 def with_shingles(docs: DataFrame, profile: DedupProfile = COMPAT) -> DataFrame:
-    """Add ``n_tokens`` and ``shingles``.  Tokens are a column of their own
-    first, so the n-gram lambda reads the split array instead of re-splitting
-    per element."""
-    toks = docs.withColumn("_tokens", tx.tokens_of("text_norm", profile.min_token_len))
+    """Add ``n_tokens`` and ``shingles``.  Tokens are a column of their own,
+    split once per row, so the n-gram lambda reads the split array instead of
+    re-splitting per element, and a later filter on ``n_tokens`` does not
+    split the text again."""
+    toks = compute_once(docs, {"_tokens": tx.tokens_of("text_norm", profile.min_token_len)})
     return (
         toks.withColumn("n_tokens", F.size("_tokens"))
         .withColumn("shingles", tx.shingles_of("_tokens", profile.shingle_size))
