@@ -103,27 +103,41 @@ def prefix_sum_in_groups(
     )
 
 
-def previous_in_groups(
+def neighbors_in_groups(
     df: DataFrame,
     group_cols: list[str],
     order_col: str,
-    value_col: str,
-    name: str,
+    prev_col: str,
+    next_col: str,
     block_rows: int = 4096,
 ) -> DataFrame:
-    """Add ``name`` = ``value_col`` of the previous row of the same group in
-    ``order_col`` order (NULL for the first row), without a window over a
-    whole group: a lag inside blocks of ``block_rows`` positions, and for the
-    first row of a block the last value of the nearest earlier block."""
+    """Add ``_prev`` = ``prev_col`` of the previous row and ``_next`` =
+    ``next_col`` of the next row of the same group in ``order_col`` order
+    (NULL at the ends), without a window over a whole group: lag and lead
+    inside blocks of ``block_rows`` positions, and at block edges the last
+    and first values of the nearest earlier and later blocks."""
     block = F.floor(F.col(order_col) / F.lit(block_rows))
-    with_block = df.withColumn("_pv_block", block)
-    keys = group_cols + ["_pv_block"]
+    with_block = df.withColumn("_nb_block", block)
+    keys = group_cols + ["_nb_block"]
     in_block = Window.partitionBy(*keys).orderBy(order_col)
-    local = with_block.withColumn("_pv_lag", F.lag(value_col).over(in_block)).withColumn(
-        "_pv_first", F.row_number().over(in_block) == 1)
-    lasts = with_block.groupBy(*keys).agg(F.max_by(value_col, order_col).alias("_pv_last"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_pv_block")
-    carried = lasts.select(*keys, F.lag("_pv_last").over(earlier).alias("_pv_carry"))
+    local = (
+        with_block.withColumn("_nb_lag", F.lag(prev_col).over(in_block))
+        .withColumn("_nb_lead", F.lead(next_col).over(in_block))
+        .withColumn("_nb_rn", F.row_number().over(in_block))
+        .withColumn("_nb_cnt", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    )
+    edges = with_block.groupBy(*keys).agg(
+        F.max_by(prev_col, order_col).alias("_nb_last"),
+        F.min_by(next_col, order_col).alias("_nb_first"),
+    )
+    across = Window.partitionBy(*group_cols).orderBy("_nb_block")
+    carried = edges.select(
+        *keys,
+        F.lag("_nb_last").over(across).alias("_nb_carry_prev"),
+        F.lead("_nb_first").over(across).alias("_nb_carry_next"),
+    )
     joined = local.join(carried, keys)
-    value = F.when(F.col("_pv_first"), F.col("_pv_carry")).otherwise(F.col("_pv_lag"))
-    return joined.withColumn(name, value).drop("_pv_block", "_pv_lag", "_pv_first", "_pv_carry")
+    prev = F.when(F.col("_nb_rn") == 1, F.col("_nb_carry_prev")).otherwise(F.col("_nb_lag"))
+    nxt = F.when(F.col("_nb_rn") == F.col("_nb_cnt"), F.col("_nb_carry_next")).otherwise(F.col("_nb_lead"))
+    return joined.withColumn("_prev", prev).withColumn("_next", nxt).drop(
+        "_nb_block", "_nb_lag", "_nb_lead", "_nb_rn", "_nb_cnt", "_nb_carry_prev", "_nb_carry_next")

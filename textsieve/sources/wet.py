@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from textsieve.functions import wet as wf
 from textsieve.operators.clean import bound_text
-from textsieve.operators.indexing import prefix_sum_in_groups, previous_in_groups
+from textsieve.operators.indexing import neighbors_in_groups, prefix_sum_in_groups
 from textsieve.operators.once import compute_once
-from textsieve.storage import relative_to
+from textsieve.storage import relative_to, spread
 
 WET_SUFFIX = ".warc.wet.gz"
 
@@ -38,53 +38,71 @@ def split_record_rows(rows: DataFrame) -> DataFrame:
     A file's text is its rows joined in order.  Each row is split at lines
     that begin with the marker (a body line quoting it starts a new record).
     A row's first piece continues the previous row's last record unless the
-    row starts with the marker right after a line break; such records that
-    span rows are rare and are the only ones reassembled by a grouping.
-    Records are numbered by a blocked prefix sum of record starts, and the
-    previous row's ending comes from a blocked lag, so no step handles a
-    whole file in one task.
+    row starts with the marker right after a line break, and a CR ending one
+    row with an LF opening the next is one line break.
+
+    All of the ordering logic runs on a slim table of per-row flags and
+    piece counts (a blocked lag for the previous and the next row, a blocked
+    prefix sum for record numbers); the text itself is joined to the result
+    once.  Only the rare records that span rows are regrouped.
     """
+    rows = spread(rows)
     raw = F.col("record")
-    ending = F.struct(raw.endswith("\r").alias("cr"),
-                      (raw.endswith("\n") | raw.endswith("\r")).alias("brk"))
-    rows = rows.select("source_path", F.col("record_no").alias("_row_no"), "record",
-                       ending.alias("_ending"))
-    rows = previous_in_groups(rows, ["source_path"], "_row_no", "_ending", "_prev")
-    # A CR ending the previous row and an LF opening this one are one CRLF.
-    joined_crlf = F.coalesce(F.col("_prev.cr"), F.lit(False)) & raw.startswith("\n")
-    text = wf.lf_newlines(F.when(joined_crlf, raw.substr(F.lit(2), F.length(raw))).otherwise(raw))
-    rows = rows.select(
+    marker = wf.RECORD_MARKER
+    slim = rows.select(
         "source_path",
-        "_row_no",
-        text.startswith(wf.RECORD_MARKER).alias("_starts_marker"),
-        F.col("_prev.brk").alias("_prev_break"),
-        F.split(wf.drop_final_lf(text), wf.MARKER_BOUNDARY).alias("_pieces"),
+        F.col("record_no").alias("_row_no"),
+        F.struct(raw.endswith("\r").alias("cr"),
+                 (raw.endswith("\n") | raw.endswith("\r")).alias("brk")).alias("_ending"),
+        F.struct(raw.startswith(marker).alias("sm"), raw.startswith("\n" + marker).alias("slm"),
+                 raw.startswith("\n").alias("slf")).alias("_opening"),
+        F.size(wf.split_at_markers(raw)).cast("long").alias("_n_raw"),
     )
-    # NULL previous ending: the file's first row, which always starts a record.
-    cont = F.col("_prev_break").isNotNull() & ~(F.col("_starts_marker") & F.col("_prev_break"))
-    rows = rows.withColumn("_cont", cont).withColumn(
-        "_starts", F.size("_pieces").cast("long") - F.col("_cont").cast("long"))
-    numbered = prefix_sum_in_groups(rows, ["source_path"], "_row_no", "_starts", "_before")
-    pieces = numbered.select(
-        "source_path", "_row_no", "_before", "_cont", "_prev_break",
-        F.posexplode("_pieces").alias("_pos", "_text"),
+    slim = neighbors_in_groups(slim, ["source_path"], "_row_no", "_ending", "_opening")
+
+    def starts_record(prev_ending, opening):
+        """Whether a row opening after ``prev_ending`` starts a new record.
+        A CR ending the previous row and an LF opening this one are one
+        CRLF: the LF is dropped, and with it the empty piece before a
+        marker."""
+        joined = F.coalesce(prev_ending["cr"], F.lit(False)) & opening["slf"]
+        marker_first = F.when(joined, opening["slm"]).otherwise(opening["sm"])
+        return joined, prev_ending.isNull() | (marker_first & prev_ending["brk"])
+
+    joined, new_record = starts_record(F.col("_prev"), F.col("_opening"))
+    _, next_new = starts_record(F.col("_ending"), F.col("_next"))
+    slim = slim.select(
+        "source_path", "_row_no", F.col("_prev.brk").alias("_prev_break"), joined.alias("_joined"),
+        (~new_record).alias("_cont"),
+        (F.col("_next").isNotNull() & ~next_new).alias("_next_cont"),
+        (F.col("_n_raw") - (joined & F.col("_opening.slm")).cast("long")).alias("_n"),
+    ).withColumn("_starts", F.col("_n") - F.col("_cont").cast("long"))
+    slim = prefix_sum_in_groups(slim, ["source_path"], "_row_no", "_starts", "_before")
+    info = slim.select("source_path", "_row_no", "_before", "_cont", "_prev_break", "_joined", "_n",
+                       "_next_cont")
+
+    full = rows.select("source_path", F.col("record_no").alias("_row_no"), "record").join(
+        info, ["source_path", "_row_no"])
+    text = F.when(F.col("_joined"), raw.substr(F.lit(2), F.length(raw))).otherwise(raw)
+    pieces = full.select(
+        "source_path", "_row_no", "_before", "_cont", "_prev_break", "_n", "_next_cont",
+        F.posexplode(wf.split_at_markers(text)).alias("_pos", "_text"),
     ).select(
         "source_path",
         "_row_no",
         "_pos",
         (F.col("_before") + F.col("_pos") - F.col("_cont").cast("long")).alias("record_no"),
-        (F.col("_cont") & (F.col("_pos") == 0)).alias("_joins_previous"),
+        ((F.col("_cont") & (F.col("_pos") == 0))
+         | (F.col("_next_cont") & (F.col("_pos") == F.col("_n") - 1))).alias("_spans"),
         # A continued piece follows the previous row's text: after a line
         # break (the previous row's dropped final LF) or directly.
         F.when(F.col("_cont") & (F.col("_pos") == 0) & F.col("_prev_break"), F.lit("\n"))
         .otherwise(F.lit("")).alias("_sep"),
         "_text",
     )
-    spanning = pieces.where("_joins_previous").select("source_path", "record_no").distinct()
-    single = pieces.join(spanning, ["source_path", "record_no"], "left_anti").select(
+    single = pieces.where(~F.col("_spans")).select(
         "source_path", "record_no", F.col("_text").alias("record"))
-    parts = pieces.join(spanning, ["source_path", "record_no"], "left_semi")
-    merged = parts.groupBy("source_path", "record_no").agg(
+    merged = pieces.where("_spans").groupBy("source_path", "record_no").agg(
         F.array_join(
             F.transform(
                 F.sort_array(F.collect_list(F.struct("_row_no", "_pos", "_sep", "_text"))),
@@ -93,8 +111,7 @@ def split_record_rows(rows: DataFrame) -> DataFrame:
             "",
         ).alias("record")
     )
-    records = single.unionByName(merged)
-    return records.select(
+    return single.unionByName(merged).select(
         "source_path",
         base_name("source_path").alias("source_file"),
         F.col("record_no").cast("long").alias("record_no"),
