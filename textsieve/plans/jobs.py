@@ -26,7 +26,7 @@ from textsieve.sources import jsonl, tables
 from textsieve.sources import manifest as mf
 from textsieve.sources import wet as wetsrc
 from textsieve.sources.catalog import read_table
-from textsieve.storage import scratch_path
+from textsieve.storage import materialize, scratch_path
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +345,8 @@ def sample_wet_documents(spark: SparkSession, data_dir: str, max_docs_per_file:
 def ingest_counts(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-13") -> DataFrame:
     """Records scanned and documents written per listed WET file."""
     files = mf.list_wet_files(read_table(spark, data_dir, "stored_objects"), crawl_id, None)
-    records = wetsrc.split_record_rows(_records(spark, data_dir))
+    # Both counts read the split records: write them once.
+    records = materialize(wetsrc.split_record_rows(_records(spark, data_dir)), "split-records")
     docs = wetsrc.extract_documents(records)
     return wetsrc.ingest_counts(files, records, docs)
 
