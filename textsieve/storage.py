@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; fails when none is set."""
     root = spark.sparkContext.getCheckpointDir()
@@ -43,7 +46,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return the table read back."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLE_FILES, None)
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")  # the table replaces them
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLE_FILES)
+        else:
+            spark.conf.set(DROP_SHUFFLE_FILES, before)
     return spark.read.parquet(path)
 
 
