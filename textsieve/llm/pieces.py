@@ -32,8 +32,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_CHARS = 4_000_000
-CACHED_EDGES = 6_000_000
+CHUNK_BYTES = 600_000
+CACHED_EDGES = 1_500_000
 RESCALE_EVERY = 32
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -270,11 +270,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: list[str], size: int):
-    """Ranges of texts of about ``size`` characters together."""
+def chunks(texts: pa.Array, size: int):
+    """Ranges of texts of about ``size`` bytes together."""
     start, total = 0, 0
     for i, text in enumerate(texts):
-        total += len(text)
+        total += len(text.as_buffer() or b"") if text.is_valid else 0
         if total >= size:
             yield start, i + 1
             start, total = i + 1, 0
@@ -297,11 +297,11 @@ def encode(text: Column | str, key: Column | str, vocabulary: PieceVocabulary, s
     @F.arrow_udf("array<int>")
     def of_texts(texts: pa.Array, keys: pa.Array) -> pa.Array:
         lattices = lattices_of(vocabulary)
-        plain = [(t.as_py() or b"").decode("utf-8", "surrogateescape") for t in texts]
         keys = keys.to_pylist()
         ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for a, b in chunks(plain, CHUNK_CHARS):
-            found = lattices.sample(plain[a:b], keys[a:b])
+        for a, b in chunks(texts, CHUNK_BYTES):
+            plain = [(t.as_py() or b"").decode("utf-8", "surrogateescape") for t in texts[a:b]]
+            found = lattices.sample(plain, keys[a:b])
             ids.append(found[0])
             sizes.append(found[1])
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
@@ -319,7 +319,7 @@ def decode(ids: Column | str, vocabulary: PieceVocabulary) -> Column:
     def of_ids(rows: pa.Array) -> pa.Array:
         piece = vocabulary.pieces.__getitem__
         values, offsets = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
-        return pa.array([b"".join(map(piece, values[a:b].tolist()))[1:] for a, b in zip(offsets, offsets[1:])],
+        return pa.array((b"".join(map(piece, values[a:b].tolist()))[1:] for a, b in zip(offsets, offsets[1:])),
                         pa.binary())
 
     ids = F.col(ids) if isinstance(ids, str) else ids
