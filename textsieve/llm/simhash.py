@@ -95,7 +95,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
     right = keyed.filter("bit_set or whole").select("key", F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     once = ~F.col("whole") | (F.col("a") < F.col("b"))
-    pairs = left.join(right, (left["key"] == right["key"]) & near & once)
+    # Spark takes the variants for as small as the fingerprints; never broadcast them.
+    pairs = left.join(right.hint("merge"), (left["key"] == right["key"]) & near & once)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
