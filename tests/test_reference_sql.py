@@ -5,6 +5,13 @@ import pytest
 from compare import assert_same_rows, duck, duck_rows, spark_rows
 from textsieve.plans import jobs
 from textsieve.plans import reference_sql as ref
+from textsieve.sources.catalog import read_table
+from textsieve.sources.wet import split_record_rows
+
+
+def extract_stored_records(spark, data_dir):
+    return jobs.extract_documents(spark, split_record_rows(read_table(spark, data_dir, "wet_records")))
+
 
 CASES = [
     ("extract_domain", jobs.extract_domain, ref.EXTRACT_DOMAIN),
@@ -40,7 +47,7 @@ CASES = [
     ("parse_wet_records", jobs.parse_wet_records, ref.PARSE_WET_RECORDS),
     ("keep_conversions", jobs.keep_conversions, ref.KEEP_CONVERSIONS),
     ("bound_text", jobs.bound_text, ref.BOUND_TEXT),
-    ("extract_wet_documents", jobs.extract_wet_documents, ref.EXTRACT_WET_DOCUMENTS),
+    ("extract_documents", extract_stored_records, ref.EXTRACT_WET_DOCUMENTS),
     ("sample_wet_documents", jobs.sample_wet_documents, ref.SAMPLE_WET_DOCUMENTS),
     ("ingest_counts", jobs.ingest_counts, ref.INGEST_COUNTS),
 ]

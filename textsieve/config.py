@@ -27,7 +27,7 @@ class DedupProfile:
     max_distance: float = 0.25
     # "lsh": banded MinHash candidates checked exactly; "exact": prefix
     # filtering over unfolded shingle hashes, which finds every pair.
-    pair_search: str = "lsh"
+    pair_search: str = "exact"
     seed: int = 42
     # Optional caps; None means every document takes part.
     max_docs_per_file: int | None = None
@@ -53,7 +53,8 @@ SCALE = DedupProfile(
     num_features=None,
     bands=16,
     rows_per_band=4,
+    pair_search="lsh",
 )
 
-# The scale profile with the exact pair search instead of LSH.
+# The scale profile with the exact pair search of the compat profile.
 SCALE_EXACT = SCALE.with_(pair_search="exact")

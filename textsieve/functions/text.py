@@ -146,7 +146,7 @@ def crawl_timestamp(source_file) -> Column:
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
         part(13, 2).cast("decimal(16,6)"), F.lit("UTC"),
     )
-    return F.when(raw != "", ts)
+    return F.when((raw != "") & (part(13, 2) < 60), ts)  # second 60 would roll over
 
 
 def crawl_date(source_file) -> Column:

@@ -1,6 +1,7 @@
 """Exact deduplication on the normalized text.
 
-Grouping is by ``text_norm`` with partial (map-side) aggregation, so a text
+Grouping is by the SHA-256 of ``text_norm``, so no long text is sorted or
+compared as a key, with partial (map-side) aggregation: a text
 copied into a third of all rows collapses to one row per input partition
 before the shuffle; nothing collects a group's rows except the member list
 of the duplicate-group report, whose definition is that list.
@@ -8,19 +9,24 @@ of the duplicate-group report, whose definition is that list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SURVIVOR_KEYS = ["source_file", "url", "record_no", "text"]
 
 
+def text_key() -> Column:
+    """What stands for ``text_norm`` as a grouping key."""
+    return F.sha2("text_norm", 256).alias("_key")
+
+
 def exact_dedup(clean: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per ``text_norm``: the row least in (source_file, url,
     record_no, text), NULLs first.  ``min`` over a struct compares fields in
     order with NULLs first, and is computed partially before the shuffle.
     ``with_copies`` adds ``n_copies``, the rows that share the key."""
-    payload = _SURVIVOR_KEYS + ["text_len", "domain"]
-    best = clean.groupBy("text_norm").agg(
+    payload = _SURVIVOR_KEYS + ["text_len", "domain", "text_norm"]
+    best = clean.groupBy(text_key()).agg(
         F.min(F.struct(*[F.col(c) for c in payload])).alias("_s"),
         F.count(F.lit(1)).alias("n_copies"),
     )
@@ -32,7 +38,7 @@ def exact_dedup(clean: DataFrame, with_copies: bool = False) -> DataFrame:
         F.col("_s.text_len").alias("text_len"),
         F.col("_s.record_no").alias("record_no"),
         F.col("_s.domain").alias("domain"),
-        "text_norm",
+        F.col("_s.text_norm").alias("text_norm"),
         *extra,
     )
 
@@ -40,9 +46,9 @@ def exact_dedup(clean: DataFrame, with_copies: bool = False) -> DataFrame:
 def exact_group_counts(clean: DataFrame) -> DataFrame:
     """``text_norm`` values seen more than once, with their row counts."""
     return (
-        clean.groupBy("text_norm")
-        .agg(F.count(F.lit(1)).alias("doc_count"))
-        .filter(F.col("doc_count") > 1)
+        clean.groupBy(text_key())
+        .agg(F.count(F.lit(1)).alias("doc_count"), F.min("text_norm").alias("text_norm"))
+        .filter(F.col("doc_count") > 1).select("text_norm", "doc_count")
     )
 
 
@@ -62,14 +68,14 @@ def exact_duplicate_groups(clean: DataFrame) -> DataFrame:
 
 def exact_groups_across_files(clean: DataFrame) -> DataFrame:
     """Duplicate groups whose copies span more than one file or domain."""
-    stats = clean.groupBy("text_norm").agg(
+    stats = clean.select(text_key(), "source_file", "domain").groupBy("_key").agg(
         F.count(F.lit(1)).alias("doc_count"),
         F.count_distinct("source_file").alias("files"),
         F.count_distinct("domain").alias("domains"),
     )
-    return stats.filter(
-        (F.col("doc_count") > 1) & ((F.col("files") > 1) | (F.col("domains") > 1))
-    ).select("text_norm", "doc_count", "files", "domains")
+    spread = stats.filter((F.col("doc_count") > 1) & ((F.col("files") > 1) | (F.col("domains") > 1)))
+    texts = clean.groupBy(text_key()).agg(F.min("text_norm").alias("text_norm"))
+    return spread.join(texts, "_key").select("text_norm", "doc_count", "files", "domains")
 
 
 def repeated_urls(raw: DataFrame) -> DataFrame:

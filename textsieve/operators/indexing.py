@@ -19,8 +19,8 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row position in 33 bits
 
 def sort_globally(df: DataFrame, order: list[Column], range_order: list[Column]) -> DataFrame:
     """``df.orderBy(*order)`` whose range partitioning samples ``range_order``
-    instead: the same keys with the last one cut to a bounded prefix, so long
-    texts never travel to the driver as range samples."""
+    instead, the leading keys of the order, so long texts in the last ones
+    never travel to the driver as range samples."""
     return df.repartitionByRange(*range_order).sortWithinPartitions(*order)
 
 
@@ -30,11 +30,10 @@ def with_row_index(df: DataFrame, order: list[Column], name: str, start: int = 0
     of the input partitioning.  Rows equal in every sort key are
     interchangeable.
 
-    ``range_order`` may replace the last sort key by a bounded prefix of it
-    for the range partitioning, whose key samples travel to the driver:
-    rows are ranged by the short keys and sorted by the full ones within
-    each partition.  Truncating only the last key keeps the global order
-    exact, since rows with equal short keys share a partition.
+    ``range_order`` may name the leading sort keys for the range partitioning,
+    whose key samples travel to the driver: rows are ranged by those and
+    sorted by all keys within each partition.  The global order stays exact,
+    since rows with equal leading keys share a partition.
 
     The sorted rows are materialized once, because the numbering depends on
     how the sort partitioned them.  As ``RDD.zipWithIndex`` does, one small

@@ -24,18 +24,17 @@ from textsieve.operators import reports as rp
 from textsieve.operators import resolve as rs
 from textsieve.operators import similarity as sim
 from textsieve.operators.indexing import with_row_index
-from textsieve.storage import materialize, spread
+from textsieve.storage import materialize
 
 NUMBER_ORDER = ["source_file", "url", "record_no", "text"]
 
 
 def assign_doc_ids(survivors: DataFrame) -> DataFrame:
     """doc_id = 0, 1, ... in (source_file, url, record_no, text) order,
-    NULLs first; dense and independent of partitioning.  The range sampler
-    sees only the first 64 characters of the text."""
+    NULLs first; dense and independent of partitioning.  Rows are ranged on
+    the three short keys, so no text travels as a range sample."""
     order = [F.col(c).asc_nulls_first() for c in NUMBER_ORDER]
-    ranges = order[:-1] + [F.substring("text", 1, 64).asc_nulls_first()]
-    return with_row_index(survivors, order, "doc_id", range_order=ranges)
+    return with_row_index(survivors, order, "doc_id", range_order=order[:-1])
 
 
 def cap_documents(numbered: DataFrame, max_docs: int) -> DataFrame:
@@ -48,7 +47,7 @@ class DedupRun:
     """All stages of deduplicating ``raw`` under ``profile``."""
 
     def __init__(self, raw: DataFrame, profile: DedupProfile = COMPAT):
-        self.raw = spread(raw)
+        self.raw = raw
         self.profile = profile
 
     # -- exact stage -----------------------------------------------------
@@ -127,7 +126,8 @@ class DedupRun:
         with ``pair_search="exact"``, the exact prefix-filter search."""
         p = self.profile
         if p.pair_search == "exact":
-            return materialize(self.exact_pairs(), "pairs")
+            found = sim.exact_similar_pairs(self.features, p.max_distance, p.tile_rows)
+            return materialize(found, "pairs")
         checked = sim.jaccard_check(self.candidates, self.features, "features", p.max_distance)
         return materialize(checked, "pairs")
 
@@ -221,7 +221,7 @@ class DedupRun:
         """Print stage counts and the leading rows of each report, as the
         job does after a run.  Only ``show`` output reaches the driver."""
         self.stage_counts().show(truncate=False)
-        self.exact_groups.orderBy(F.desc("doc_count"), "text_norm").show(10, truncate=100)
+        ex.exact_group_counts(self.clean).orderBy(F.desc("doc_count"), "text_norm").show(10, truncate=100)
         self.described.orderBy("jaccard_distance", "url_a").show(50, truncate=80)
         self.removed.orderBy(F.desc("jaccard_similarity"), "removed_url").show(rows, truncate=80)
         self.kept.select("source_file", "domain", "url").show(rows, truncate=80)

@@ -20,7 +20,6 @@ from textsieve.operators import reports as rp
 from textsieve.operators import similarity as sim
 from textsieve import schemas
 from textsieve.plans import crawl as crawl_plan
-from textsieve.operators.indexing import sort_globally
 from textsieve.plans.dedup import DedupRun
 from textsieve.sources import jsonl, tables
 from textsieve.sources import manifest as mf
@@ -97,10 +96,7 @@ def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- exact deduplication ---------------------------------------------------
 
 def _largest_groups_first(groups: DataFrame) -> DataFrame:
-    """Count descending, then text; ranged on a 64-character text prefix."""
-    order = [F.desc("doc_count"), F.asc("text_norm")]
-    ranges = [F.desc("doc_count"), F.substring("text_norm", 1, 64).asc()]
-    return sort_globally(groups, order, ranges)
+    return groups.orderBy(F.desc("doc_count"), "text_norm")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +159,7 @@ def hash_shingle_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded MinHash signature of every feature set."""
-    return _run(spark, data_dir).signatures
+    return _run(spark, data_dir).signatures.select("doc_id", "signature")
 
 
 def signature_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,9 +267,11 @@ def _write_run(spark: SparkSession, run: DedupRun, output_base: str | None) -> d
 
 def deduplicate_crawl(spark: SparkSession, data_dir: str, output_base: str | None = None) -> DataFrame:
     """Deduplicate the raw documents in the compat profile, write
-    final_docs and duplicate_audit under ``<output_base>/<crawl>/`` and
-    return final_docs as written."""
-    paths = _write_run(spark, _run(spark, data_dir), output_base)
+    final_docs and duplicate_audit under ``<output_base>/<crawl>/``, print
+    the stage counts and reports, and return final_docs as written."""
+    run = _run(spark, data_dir)
+    paths = _write_run(spark, run, output_base)
+    run.print_reports()
     return tables.read_outputs(spark, paths["final_docs"])
 
 
@@ -322,14 +320,33 @@ def bound_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.bound_text(kept, "body", 200, 4000).select("record_id", "url", "text", "text_len")
 
 
-def extract_wet_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Raw documents of all WET files: records re-split at marker lines,
-    conversions with a URL, stripped, gated and truncated; no per-file cap.
-    Written as UTF-8 JSON lines (replacing ``output``) and returned as read."""
-    docs = wetsrc.extract_documents(wetsrc.split_record_rows(_records(spark, data_dir)))
-    path = output or scratch_path(spark, "extracted-docs")
+def _write_documents(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """Write extracted documents as JSON lines, print how many each file
+    gave, and return them as read."""
     jsonl.write_documents_jsonl(docs, path)
-    return jsonl.read_documents_jsonl(spark, path)
+    written = jsonl.read_documents_jsonl(spark, path)
+    written.groupBy("source_path").agg(F.count(F.lit(1)).alias("docs_written")).orderBy("source_path").show(truncate=False)
+    return written
+
+
+def _print_counts(counts: DataFrame) -> None:
+    """Per-file counts, and their totals."""
+    counts.orderBy("source_path").show(truncate=False)
+    counts.agg(F.sum("records_scanned").alias("records_scanned"), F.sum("docs_written").alias("docs_written")).show()
+
+
+def extract_documents(spark: SparkSession, records: DataFrame, output: str | None = None) -> DataFrame:
+    """Raw documents of split WET records: conversions with a URL, stripped,
+    gated and truncated; no per-file cap.  Written as UTF-8 JSON lines
+    (replacing ``output``) and returned as read; prints the records scanned
+    and documents written per file."""
+    records = materialize(records, "split-records")
+    path = output or scratch_path(spark, "extracted-docs")
+    jsonl.write_documents_jsonl(wetsrc.extract_documents(records), path)
+    written = jsonl.read_documents_jsonl(spark, path)
+    files = records.select(F.col("source_path").alias("object_path")).distinct()
+    _print_counts(wetsrc.ingest_counts(files, records, written))
+    return written
 
 
 def sample_wet_documents(spark: SparkSession, data_dir: str, max_docs_per_file: int = 300,
@@ -337,18 +354,19 @@ def sample_wet_documents(spark: SparkSession, data_dir: str, max_docs_per_file:
     """Extracted documents, at most ``max_docs_per_file`` per file in file
     order, written as JSON lines and returned as read."""
     docs = wetsrc.extract_documents(wetsrc.split_record_rows(_records(spark, data_dir)))
-    path = output or scratch_path(spark, "sampled-docs")
-    jsonl.write_documents_jsonl(wetsrc.cap_per_file(docs, max_docs_per_file), path)
-    return jsonl.read_documents_jsonl(spark, path)
+    return _write_documents(spark, wetsrc.cap_per_file(docs, max_docs_per_file),
+                            output or scratch_path(spark, "sampled-docs"))
 
 
 def ingest_counts(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-13") -> DataFrame:
-    """Records scanned and documents written per listed WET file."""
-    files = mf.list_wet_files(read_table(spark, data_dir, "stored_objects"), crawl_id, None)
+    """Records scanned and documents written per listed WET file; prints them
+    with their totals."""
+    files = mf.list_wet_files(read_table(spark, data_dir, "stored_objects"), crawl_id)
     # Both counts read the split records: write them once.
     records = materialize(wetsrc.split_record_rows(_records(spark, data_dir)), "split-records")
-    docs = wetsrc.extract_documents(records)
-    return wetsrc.ingest_counts(files, records, docs)
+    counts = materialize(wetsrc.ingest_counts(files, records, wetsrc.extract_documents(records)), "ingest-counts")
+    _print_counts(counts)
+    return counts
 
 
 # -- manifest and bucket listing ------------------------------------------------
@@ -461,6 +479,6 @@ def run_crawl(spark: SparkSession, data_dir: str, crawl_id: str = "CC-MAIN-2026-
     records = wetsrc.split_record_rows(_records(spark, data_dir))
     outs = crawl_plan.run_crawl(
         spark, records, read_table(spark, data_dir, "stored_objects"), base, name,
-        COMPAT.with_(crawl_id=crawl_id), table_location=f"{base}/table",
+        COMPAT.with_(crawl_id=crawl_id), table_location=f"{base}/table", print_reports=True,
     )
     return tables.read_table_rows(spark, outs.table)

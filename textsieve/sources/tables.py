@@ -55,6 +55,9 @@ def _parquet_files(spark: SparkSession, path: str) -> tuple[list[str], bool]:
     it = fs.listFiles(p, True)
     while it.hasNext():
         name = it.next().getPath()
+        inside = name.toString()[len(fs.makeQualified(p).toString()):].split("/")[1:-1]
+        if any(folder.startswith(("_", ".")) for folder in inside):
+            continue  # files of a write that never committed
         if name.getName().endswith(".parquet"):
             found.append(name.toString())
         elif name.getName() == "_SUCCESS":
@@ -100,11 +103,14 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, database: str | N
                location: str | None = None) -> DataFrame:
     """Load ``df`` into a catalog table, creating its database if missing.
     ``overwrite`` replaces all rows, ``append`` adds rows; partitioned by
-    ``partition_field`` unless it is empty; ``location`` makes the table
-    external at that path.  Returns the table's row count."""
+    ``partition_field`` unless it is empty; the table lies at ``location``, by
+    default in a fresh folder of the warehouse, so files that a stopped load
+    left behind are never in the way.  Returns the table's row count."""
     name = table if database is None else f"{database}.{table}"
     if database is not None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if location is None and (write_mode == "overwrite" or not spark.catalog.tableExists(name)):
+        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table}-{uuid.uuid4().hex}"
     writer = conform(df, schemas.FINAL_DOCS).write.mode(write_mode).format("parquet")
     if partition_field:
         writer = writer.partitionBy(partition_field)
@@ -124,25 +130,21 @@ def cluster_table(spark: SparkSession, df: DataFrame, table: str, location_root:
     each partition sorted by (domain, crawl_id), so Parquet min/max
     statistics let a lookup skip most files.
 
-    The new version is written to a fresh folder under ``location_root`` and
-    the table is then pointed at it in one catalog statement: readers see the
+    Each version is a table of its own in a fresh folder under
+    ``location_root``; ``table`` is a view that one catalog statement switches
+    to the new version once all its partitions are there, so readers see the
     old rows or the new ones, never a mix.  Returns the new location."""
-    location = f"{location_root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    version = uuid.uuid4().hex
+    location = f"{location_root.rstrip('/')}/v-{version}"
     keys = ["crawl_date", "domain", "crawl_id"]
     rows = conform(df, schemas.FINAL_DOCS)
     ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
     ranged.sortWithinPartitions(*keys).write.partitionBy("crawl_date").parquet(location)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    else:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.FINAL_DOCS.fields)
-        spark.sql(
-            f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (crawl_date) "
-            f"LOCATION '{location}'"
-        )
-    spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.FINAL_DOCS.fields)
+    spark.sql(f"CREATE TABLE {table}_{version} ({cols}) USING parquet PARTITIONED BY (crawl_date) "
+              f"LOCATION '{location}'")
+    spark.catalog.recoverPartitions(f"{table}_{version}")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {table}_{version}")
     return location
 
 

@@ -22,7 +22,7 @@ from textsieve.functions import wet as wf
 from textsieve.operators.clean import bound_text
 from textsieve.operators.indexing import neighbors_in_groups, prefix_sum_in_groups
 from textsieve.operators.once import compute_once
-from textsieve.storage import relative_to, spread
+from textsieve.storage import materialize, relative_to
 
 WET_SUFFIX = ".warc.wet.gz"
 
@@ -46,7 +46,7 @@ def split_record_rows(rows: DataFrame) -> DataFrame:
     prefix sum for record numbers); the text itself is joined to the result
     once.  Only the rare records that span rows are regrouped.
     """
-    rows = spread(rows)
+    rows = rows.where(F.col("record") != "")  # an empty row adds nothing, not even a line end
     raw = F.col("record")
     marker = wf.RECORD_MARKER
     slim = rows.select(
@@ -154,19 +154,20 @@ def records_from_chunks(spark: SparkSession, chunks: DataFrame, root: str) -> Da
     row ids; a chunk's position is its id minus the file's first id (a
     map-side minimum per file).  Chunks that hold a marker after a lone CR
     split further, and records are numbered with a blocked prefix sum, so no
-    step gathers a whole file into one task after the read."""
-    raw = chunks.select(
-        F.col("value"),
+    step gathers a whole file into one task after the read.  The chunks are
+    written once with their ids; decompressing an archive is the costly part,
+    and everything after works from that table."""
+    raw = materialize(chunks.select(
+        _valid_utf8(F.col("value")).alias("value"),
         F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_mid"),
-    )
-    raw = _drop_invalid_utf8(raw, "value")
-    first = raw.groupBy("_path").agg(F.min("_mid").alias("_first"))
-    located = raw.join(first, "_path").withColumn("_chunk", F.col("_mid") - F.col("_first"))
-    # The separator consumed the marker of every record but the first.
-    text = F.when(F.col("_chunk") == 0, F.col("value")).otherwise(
-        F.concat(F.lit(wf.RECORD_MARKER), F.col("value"))
-    )
+    ), "wet-chunks")
+    ends = raw.groupBy("_path").agg(F.min("_mid").alias("_first"), F.max("_mid").alias("_last"))
+    located = raw.join(ends, "_path").withColumn("_chunk", F.col("_mid") - F.col("_first"))
+    # The separator consumed the line break before every marker, and the
+    # marker; both are put back, so a blank line before a marker is kept.
+    text = F.concat(F.when(F.col("_chunk") == 0, "").otherwise(wf.RECORD_MARKER), F.col("value"),
+                    F.when(F.col("_mid") == F.col("_last"), "").otherwise("\n"))
     pieces = located.select("_path", "_chunk", wf.split_at_markers(text).alias("_pieces")).withColumn(
         "_n", F.size("_pieces").cast("long"))
     counted = prefix_sum_in_groups(pieces, ["_path"], "_chunk", "_n", "_before")
@@ -181,17 +182,16 @@ def records_from_chunks(spark: SparkSession, chunks: DataFrame, root: str) -> Da
     )
 
 
-def _drop_invalid_utf8(df: DataFrame, col: str) -> DataFrame:
-    from pyspark.sql.functions import pandas_udf
+def _valid_utf8(text: F.Column) -> F.Column:
+    """``text`` without bytes that are not UTF-8; only texts that have any are
+    sent to Python."""
 
-    @pandas_udf("string")
+    @F.pandas_udf("string")
     def decode_valid(b):
         return b.map(lambda v: None if v is None else bytes(v).decode("utf-8", errors="ignore"))
 
-    ok = F.is_valid_utf8(F.col(col))
-    good = df.where(ok)
-    bad = df.where(~ok).withColumn(col, decode_valid(F.col(col).cast("binary")))
-    return good.unionByName(bad)
+    valid = F.is_valid_utf8(text)
+    return F.when(valid, text).otherwise(decode_valid(F.when(~valid, text.cast("binary"))))
 
 
 def parse_records(records: DataFrame, record_col: str = "record",

@@ -58,17 +58,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's parallelism when its input has
-    fewer partitions (a file of one row group is read by one task); a large
-    input already has enough splits and is left alone."""
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 def relative_to(spark: SparkSession, root: str, uri: Column) -> Column:
     """Path of ``uri`` (a file URI from Spark's file metadata, URL-encoded)
     relative to ``root``, compared on the decoded path part so any scheme
