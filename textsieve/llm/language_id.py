@@ -109,8 +109,8 @@ def train(texts: list[bytes], langs: list[str], epochs: int = 8, rate: float = 0
     scores = softmax(logits * scale)
     right = scores.argmax(axis=1) == y[check]
     low = float(np.quantile(scores.max(axis=1)[right], MAX_REJECTED)) if right.any() else 0.0
-    # Never above an even vote between two labels: only texts that fit no language go.
-    return LanguageModel(labels, (votes * scale).astype(np.float32), min(low, 0.5))
+    # Never much above an even vote of all labels: only texts that fit no language go.
+    return LanguageModel(labels, (votes * scale).astype(np.float32), min(low, 1.25 / len(labels)))
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
