@@ -125,9 +125,14 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
         return pd.DataFrame({"labels": [list(model.labels)], "votes": [file.getvalue()],
                              "min_score": [model.min_score]})
 
-    sample = (labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    labelled = labelled.filter(F.col(lang_col).isNotNull())
+    # Hashes are spread evenly, so a cut keeps little more than the sample:
+    # no task offers more texts than its share.
+    share = min(1.0, 2 * max_rows / max(1, labelled.count()))
+    key = F.xxhash64(F.col(id_col), F.lit(11))
+    sample = (labelled.filter(F.col(text_col).isNotNull() & (key <= min(2**63 - 1, int(share * 2**64) - 2**63)))
               .select(F.col(text_col).cast("binary").alias("text"), F.col(lang_col).cast("string").alias("lang"),
-                      F.xxhash64(F.col(id_col), F.lit(11)).alias("_key"))
+                      key.alias("_key"))
               .orderBy("_key").limit(max_rows).withColumn("_all", F.lit(1)))
     found = (sample.groupBy("_all").applyInPandas(fit, "labels array<string>, votes binary, min_score double")
              .collect())
