@@ -141,3 +141,27 @@ def crawl_overlap(published: DataFrame) -> DataFrame:
     first = published.groupBy("text_norm").agg(F.min("crawl_id").alias("first_crawl_id"))
     later = published.join(first, "text_norm").where(F.col("crawl_id") > F.col("first_crawl_id"))
     return later.select("crawl_id", "doc_id", "source_file", "domain", "url", "first_crawl_id")
+
+
+def mirrored_domains(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every two domains with common content: how many texts each has, how
+    many of them the other has too (equal or similar), and the larger share.
+
+    ``members`` holds distinct (``domain``, ``doc_id``) with one id per text,
+    ``pairs`` the similar ids (``doc_id_a``, ``doc_id_b``)."""
+    same = members.select(F.col("doc_id").alias("x"), F.col("doc_id").alias("y")).distinct()
+    links = same.union(pairs.select("doc_id_a", "doc_id_b")).union(pairs.select("doc_id_b", "doc_id_a"))
+    own = members.select(F.col("domain").alias("own"), F.col("doc_id").alias("x"))
+    other = members.select(F.col("domain").alias("other"), F.col("doc_id").alias("y"))
+    shared = (own.join(links, "x").join(other, "y").filter(F.col("own") != F.col("other"))
+              .select("own", "other", "x").distinct()
+              .groupBy("own", "other").agg(F.count(F.lit(1)).alias("shared")))
+    # Both directions of two domains meet in one row.
+    first = F.col("own") < F.col("other")
+    both = shared.groupBy(F.least("own", "other").alias("domain_a"), F.greatest("own", "other").alias("domain_b")).agg(
+        F.max(F.when(first, F.col("shared"))).alias("shared_a"), F.max(F.when(~first, F.col("shared"))).alias("shared_b"))
+    sizes = members.groupBy("domain").agg(F.count(F.lit(1)).alias("texts"))
+    size = lambda side: sizes.select(F.col("domain").alias(f"domain_{side}"), F.col("texts").alias(f"texts_{side}"))
+    return both.join(size("a"), "domain_a").join(size("b"), "domain_b").select(
+        "domain_a", "domain_b", "texts_a", "texts_b", "shared_a", "shared_b",
+        F.greatest(F.col("shared_a") / F.col("texts_a"), F.col("shared_b") / F.col("texts_b")).alias("mirror_share"))

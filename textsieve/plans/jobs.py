@@ -247,6 +247,14 @@ def duplication_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).duplication_by_date()
 
 
+def mirrored_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains that share texts, equal or similar, and how much they share."""
+    run = _run(spark, data_dir)
+    numbers = run.numbered.select(ex.text_key(), "doc_id")
+    members = run.clean.select(ex.text_key(), "domain").distinct().join(numbers, "_key").select("domain", "doc_id")
+    return rp.mirrored_domains(materialize(members, "domain-texts"), run.exact_pairs())
+
+
 def lsh_recall(spark: SparkSession, data_dir: str, bands: int = 4, rows: int = 1) -> DataFrame:
     """Share of exact near-duplicate pairs that LSH finds for a banding."""
     run = _run(spark, data_dir, COMPAT.with_(bands=bands, rows_per_band=rows))
