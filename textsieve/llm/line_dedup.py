@@ -40,7 +40,7 @@ def common_prefix(a: Column, b: Column) -> Column:
     steps = F.sequence(F.ceil(F.log2(room + 1)).cast("int"), F.lit(0), F.lit(-1))
 
     def longer(shared: Column, step: Column) -> Column:
-        width = F.shiftleft(F.lit(1), step) if isinstance(step, int) else F.pow(F.lit(2), step).cast("int")
+        width = F.pow(F.lit(2), step).cast("int")
         same = F.substring(a, shared + 1, width) == F.substring(b, shared + 1, width)
         return F.when((shared + width <= room) & same, shared + width).otherwise(shared)
 
