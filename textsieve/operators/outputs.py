@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textsieve import schemas
 from textsieve.functions import text as tx
 from textsieve.operators.features import signature_json
+from textsieve.operators.once import compute_once
 
 
 def with_crawl_time(docs: DataFrame, file_col: str = "source_file") -> DataFrame:
@@ -84,6 +85,20 @@ def duplicate_audit(best: DataFrame, crawl_id: str) -> DataFrame:
     )
 
 
+def with_wrong_columns(docs: DataFrame, max_chars: int = 4000) -> DataFrame:
+    """Published rows plus ``wrong_columns``: the names of derived columns
+    that disagree with what they derive from (NULL agrees only with NULL)."""
+    derived = {
+        "text_len": F.char_length("text").cast("long"),
+        "domain": tx.domain_of("url"),
+        "crawl_file_timestamp": tx.crawl_timestamp("source_file"),
+        "crawl_date": tx.crawl_date("source_file"),
+        "text_norm": tx.normalize_literal("text", max_chars),
+    }
+    wrong = [F.when(~F.col(name).eqNullSafe(value), F.lit(name)) for name, value in derived.items()]
+    return compute_once(docs, {"wrong_columns": F.array_compact(F.array(*wrong))})
+
+
 def conform(df: DataFrame, schema) -> DataFrame:
     """Columns in declared order, cast to declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.config import COMPAT, DedupProfile
+from textsieve.functions import text as tx
 from textsieve.operators import clean as cl
 from textsieve.operators import exact as ex
 from textsieve.operators import features as fe
@@ -210,13 +211,43 @@ class DedupRun:
         ).orderBy("domain")
 
     def duplication_by_date(self) -> DataFrame:
-        from textsieve.functions import text as tx
-
         return rp.duplication_breakdown(
             self.clean, self.numbered, self.duplicate_ids, self.capped, "crawl_date",
             tx.crawl_date("source_file"), tx.crawl_date("source_file"),
         ).orderBy(F.col("crawl_date").asc_nulls_first())
 
+    def document_outcomes(self) -> DataFrame:
+        """What became of every raw row: kept, or the first stage that drops
+        it, and the document that stands in for a duplicate.
+
+        Of rows equal to a survivor one is the survivor.  Which one is settled
+        by a grouped minimum, so a row repeated many times is reduced map-side."""
+        p = self.profile
+        gate = (F.when(F.coalesce(F.col("text_len") < p.min_chars, F.lit(True)), "short")
+                .when(tx.blocked_url("url"), "blocked"))
+        rows = self.raw.select("source_file", "url", "record_no", gate.alias("dropped"),
+                               F.when(gate.isNull(), F.col("text")).alias("text"))
+        rows = cl.with_text_norm(rows, p)
+        short = F.when(F.coalesce(F.length("text_norm") < p.min_chars, F.lit(True)), "short_normalized")
+        rows = materialize(rows.select(
+            "source_file", "url", "record_no", F.xxhash64("text").alias("text_hash"), ex.text_key(),
+            F.coalesce("dropped", short).alias("dropped"), F.monotonically_increasing_id().alias("row")), "raw-rows")
+        near = self.best.select(F.col("doc_id_b").alias("doc_id"), F.struct("source_file_a", "url_a").alias("near"))
+        identity = ["source_file", "url", "record_no", "text_hash"]
+        survivors = self.numbered.withColumn("text_hash", F.xxhash64("text")).select(
+            ex.text_key(), "doc_id", F.struct(*identity).alias("survivor")).join(near, "doc_id", "left")
+        placed = rows.join(survivors, (rows["_key"] == survivors["_key"]) & rows["dropped"].isNull(), "left")
+        placed = materialize(placed.drop("_key"), "placed-rows")
+        same = F.struct(*identity).eqNullSafe(F.col("survivor"))
+        first = placed.filter(same).groupBy("doc_id").agg(F.min("row").alias("row")).select("row", F.lit(True).alias("first"))
+        outcome = F.coalesce("dropped", F.when(F.col("first").isNull(), "exact_duplicate"),
+                             F.when(F.col("near").isNotNull(), "near_duplicate"), F.lit("kept"))
+        match = lambda name: (F.when(F.col("outcome") == "exact_duplicate", F.col(f"survivor.{name}"))
+                              .when(F.col("outcome") == "near_duplicate", F.col(f"near.{name}_a")))
+        return placed.join(first, "row", "left").withColumn("outcome", outcome).select(
+            "source_file", "url", "record_no", "doc_id", "outcome",
+            match("source_file").alias("match_source_file"), match("url").alias("match_url"))
+
     def print_reports(self, rows: int = 20) -> None:
         """Print stage counts and the leading rows of each report, as the
         job does after a run.  Only ``show`` output reaches the driver."""

@@ -247,6 +247,12 @@ def duplication_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).duplication_by_date()
 
 
+def document_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw document's fate: kept, or dropped at which stage and for
+    which other document."""
+    return _run(spark, data_dir).document_outcomes()
+
+
 def mirrored_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domains that share texts, equal or similar, and how much they share."""
     run = _run(spark, data_dir)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textsieve import schemas
-from textsieve.operators.outputs import conform
+from textsieve.operators.outputs import conform, with_wrong_columns
+from textsieve.storage import materialize
 
 
 class NoParquetFilesError(FileNotFoundError):
@@ -148,6 +149,19 @@ def cluster_table(spark: SparkSession, df: DataFrame, table: str, location_root:
     return location
 
 
+def repair_table(spark: SparkSession, table: str, location_root: str) -> str:
+    """Repair a table written by ``cluster_table`` after faulty loads: rows
+    with wrong derived columns go to quarantine with those columns' names,
+    repeated rows become one, and the table switches to the result at once.
+    Returns the quarantine's path, a new folder under ``location_root``."""
+    checked = materialize(with_wrong_columns(read_table_rows(spark, table)), "checked-rows")
+    quarantine = f"{location_root.rstrip('/')}/quarantine-{uuid.uuid4().hex}"
+    sound = F.size("wrong_columns") == 0
+    checked.filter(~sound).write.parquet(quarantine)
+    cluster_table(spark, checked.filter(sound).drop("wrong_columns").distinct(), table, location_root)
+    return quarantine
+
+
 def lookup_docs(docs: DataFrame, domain: str, crawl_id: str, crawl_date=None) -> DataFrame:
     """Rows of one domain and crawl (and date, when given).  Over a table
     written by ``cluster_table`` the date filter prunes partitions and the
