@@ -101,6 +101,12 @@ def stage_table(counts: list[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+def report_rows(section: str, counts: DataFrame, item: Column, value: str) -> DataFrame:
+    """``counts`` as rows of (section, item, value); a NULL item is ''."""
+    return counts.select(F.lit(section).alias("section"), F.coalesce(item, F.lit("")).alias("item"),
+                         F.col(value).cast("long").alias("value"))
+
+
 def duplication_breakdown(clean: DataFrame, survivors: DataFrame, removed_ids: DataFrame,
                           numbered: DataFrame, key: str, key_expr_clean: Column,
                           key_expr_numbered: Column) -> DataFrame:

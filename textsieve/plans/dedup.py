@@ -10,7 +10,7 @@ recomputes from the checkpoint instead of from the raw input.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -248,6 +248,17 @@ class DedupRun:
             "source_file", "url", "record_no", "doc_id", "outcome",
             match("source_file").alias("match_source_file"), match("url").alias("match_url"))
 
+    def report(self) -> DataFrame:
+        """The counts of all reports as one table of (section, item, value)."""
+        parts = [
+            ("gated", ex.docs_per_file(self.gated), F.col("source_file"), "count"),
+            ("stage", self.stage_counts(), F.col("stage"), "row_count"),
+            ("band", self.similarity_bands(), F.col("similarity_band"), "pair_count"),
+            ("removed_domain", self.removed_by_domain(), F.col("removed_domain"), "removed_docs"),
+            ("cross_domain", self.cross_domain_pairs(), F.lit("pairs"), "cross_domain_pairs"),
+        ]
+        return reduce(DataFrame.unionByName, [rp.report_rows(*part) for part in parts])
+
     def print_reports(self, rows: int = 20) -> None:
         """Print stage counts and the leading rows of each report, as the
         job does after a run.  Only ``show`` output reaches the driver."""
