@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from textsieve.llm import archives, language_id, language_model, mixing, pieces, vector_search, winnowing
+from textsieve.llm import archives, language_id, language_model, mixing, pieces, queries, vector_search, winnowing
 
 
 def text(rng, letters, n):
@@ -40,6 +40,13 @@ def test_draw_repeats_small_leaves_and_cuts_large_ones(spark):
     assert mixing.draw(docs.limit(0), levels).count() == 0
 
 
+def test_target_mix_draws_unlisted_and_unknown_languages(spark):
+    rows = [(i, "w " * 10, "en", "a") for i in range(200)] + [(1000 + i, "w " * 10, lang, "a") for i, lang in enumerate([None, "it"] * 5)]
+    docs = queries.with_domain(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    drawn = mixing.draw(docs, queries.TARGET_MIX).filter("doc_id >= 1000")
+    assert drawn.select("doc_id").distinct().count() == 10
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(1)
     alphabets = {"aa": "abcde", "bb": "abxyz", "cc": "жзик"}

@@ -73,7 +73,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TARGET_MIX = [
     mixing.Level("domain", {"long": 0.7, "short": 0.3}),
-    mixing.Level("lang", {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}, other=0.0),
+    mixing.Level("lang", {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}, other=0.05),  # also texts whose language is not known
     mixing.Level("source"),
 ]
 
