@@ -1,14 +1,16 @@
 """Remove lines that repeat earlier ones, exactly or but for a few edits.
 
 Of equal lines the first stays (by document id, then line number); a line also
-goes if an earlier line is at most ``max_edits`` character edits away.
+goes if an earlier line is at most ``max_edits`` character edits away, or if
+few words were changed, added or left out: one for every ``WORDS_PER_CHANGE``
+words of the shorter line, up to ``MOST_CHANGES``.
 
-Near lines are found by a segment-partition join.  Every distinct line is cut
-into ``max_edits + 1`` segments; an edit can touch only one of them, so two
-near lines share a whole segment.  For each length that a near line can have,
-only the few places where its segments could lie are looked up, and candidates
-are verified with a banded bit-parallel edit distance.  Everything runs in
-Spark's own functions, and equal lines are one before they meet others.
+Near lines are found by segment-partition joins.  Every distinct line is cut
+into one segment more than edits are allowed; an edit can touch only one of
+them, so two near lines share a whole segment.  Only the few places where a
+near line's segments could lie are looked up, and candidates are verified with
+a banded bit-parallel edit distance, over characters or over words.  Everything
+runs in Spark's own functions, and equal lines are one before they meet others.
 
 Defined results: NULL and empty texts keep what they have; blank lines stay;
 lines under ``min_chars`` characters are only compared exactly; rows that share
@@ -26,6 +28,9 @@ from textsieve.storage import materialize
 
 MAX_EDITS = 1
 MIN_CHARS = 20
+WORDS_PER_CHANGE = 15
+MOST_CHANGES = 14  # the band's 2 * 14 + 1 bits fit an int
+BLANKS = r"\s+"
 PLACE = "decimal(38,0)"
 
 
@@ -47,17 +52,16 @@ def common_prefix(a: Column, b: Column) -> Column:
     return F.reduce(steps, F.lit(0), longer)
 
 
-def edit_distance(a: Column, b: Column, limit: int) -> Column:
-    """Edit distance of two short strings, right up to ``limit`` and larger
-    beyond it.
+def banded_distance(left: Column, right: Column, limit: int) -> Column:
+    """Edit distance of two arrays, right up to ``limit`` and larger beyond it.
+    ``left`` has more than ``limit`` elements, ``right`` has any.
 
     Only the ``2 * limit + 1`` diagonals around the main one matter.  Their
     vertical differences are two bit sets (``up``, ``down``) that move one row
-    per character of ``b`` and are updated with a handful of bit operations."""
+    per element of ``right`` and are updated with a handful of bit operations."""
     width = 2 * limit + 1
     mask, top = (1 << width) - 1, 1 << (width - 1)
-    left, right = F.split(a, ""), F.split(b, "")
-    rows, columns = F.char_length(a), F.char_length(b)
+    rows, columns = F.size(left), F.size(right)
     bits = lambda flag, value: F.when(flag, F.lit(value)).otherwise(F.lit(0))
 
     def column(state: Column, j: Column) -> Column:
@@ -92,8 +96,15 @@ def edit_distance(a: Column, b: Column, limit: int) -> Column:
     start = F.struct(F.lit(mask & ~((1 << limit) - 1)).alias("up"), F.lit(0).alias("down"),
                      F.lit(limit).alias("distance"))
     walked = F.reduce(F.sequence(F.lit(0), columns - 1), start, column)["distance"]
-    return (F.when(F.abs(rows - columns) > limit, F.lit(limit + 1))
-            .when((rows <= limit) | (columns == 0), F.levenshtein(a, b)).otherwise(walked))
+    return F.when(F.abs(rows - columns) > limit, F.lit(limit + 1)).otherwise(walked)
+
+
+def edit_distance(a: Column, b: Column, limit: int) -> Column:
+    """``banded_distance`` of the characters of two strings of any length."""
+    walked = let(F.split(a, ""), lambda left: let(F.split(b, ""), lambda right: banded_distance(left, right, limit)))
+    short = (F.char_length(a) <= limit) | (F.char_length(b) == 0)
+    return F.when(F.abs(F.char_length(a) - F.char_length(b)) > limit, F.lit(limit + 1)).when(
+        short, F.levenshtein(a, b)).otherwise(walked)
 
 
 def within_edits(a: Column, b: Column, limit: int) -> Column:
@@ -115,6 +126,98 @@ def within_edits(a: Column, b: Column, limit: int) -> Column:
     return let(common_prefix(a, b), middle)
 
 
+def allowed_changes(words: Column) -> Column:
+    """How many words may differ in a line of so many."""
+    return F.least(F.floor(words / WORDS_PER_CHANGE), F.lit(MOST_CHANGES)).cast("int")
+
+
+def within_changes(a: Column, b: Column) -> Column:
+    """Whether two lines differ by no more words than allowed."""
+    def compare(left: Column, right: Column) -> Column:
+        allowed = allowed_changes(F.least(F.size(left), F.size(right)))
+        # A change takes away one word at most: most other lines go here.
+        hopeless = (allowed < 1) | (F.size(F.array_except(left, right)) > allowed)
+        few = banded_distance(left, right, 3) <= allowed
+        return F.when(hopeless, False).when(allowed <= 3, few).otherwise(
+            banded_distance(left, right, MOST_CHANGES) <= allowed)
+
+    return let(F.split(a, BLANKS), lambda left: let(F.split(b, BLANKS), lambda right: compare(left, right)))
+
+
+def word_lookups() -> Column:
+    """For each number of allowed changes (from 1), the ``segment`` numbers and
+    the places where they ``start``, counted from the line's end if negative.
+
+    The first half of the segments is laid from the line's start, the other
+    half from its end.  Some segment is whole with no more changes between it
+    and its end of the line than there are segments, so it lies that near to
+    its own place (``own``) in the other line."""
+    classes = []
+    for changes in range(1, MOST_CHANGES + 1):
+        width = segment_words(changes)
+        places = []
+        for segment in range(changes + 1):
+            from_end = changes - segment
+            ahead = segment if segment <= changes // 2 else from_end
+            for shift in range(-ahead, ahead + 1):
+                start = segment * width + shift + 1 if segment <= changes // 2 else -((from_end + 1) * width + shift)
+                places.append(f"struct({segment} as segment, {start} as start, {str(shift == 0).lower()} as own)")
+        classes.append(f"array({', '.join(places)})")
+    return F.expr(f"array({', '.join(classes)})")
+
+
+def segment_words(changes: int) -> int:
+    """Words in a segment: the shortest line with so many changes is full."""
+    return WORDS_PER_CHANGE * changes // (changes + 1)
+
+
+def word_segments(lines: DataFrame) -> DataFrame:
+    """``lines`` with the ``key`` of each segment of words to look up, and
+    whether it is the line's ``own``."""
+    changes = allowed_changes(F.col("size"))
+    # A shorter line may be of the class below, and has that one's segments.
+    below = (changes > 1) & (F.col("size") - (changes - 1) < changes * WORDS_PER_CHANGE)
+    kept = [c for c in lines.columns if c != "line"]
+    looked = (lines.select(*kept, F.split("line", BLANKS).alias("words")).withColumn("size", F.size("words"))
+              .filter(F.col("size") >= WORDS_PER_CHANGE)
+              .select("*", changes.alias("changes"), F.explode(
+                  F.when(below, F.array(changes, changes - 1)).otherwise(F.array(changes))).alias("class"))
+              .select("*", F.explode(F.element_at(word_lookups(), F.col("class"))).alias("at")))
+    widths = F.array(*[F.lit(segment_words(c)) for c in range(1, MOST_CHANGES + 1)])
+    segment = F.slice("words", F.col("at.start"), F.element_at(widths, F.col("class")))
+    return looked.select(*kept, "size", (F.col("at.own") & (F.col("class") == F.col("changes"))).alias("own"),
+                         F.xxhash64("class", "at.segment", segment).alias("key"))
+
+
+def reworded_candidates(lines: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of lines, ``b`` not the longer one, that share a
+    segment of words; all that ``within_changes`` accepts are among them, but
+    for pairs of two ``settled`` lines."""
+    # Each word flips one of 64 bits, so a change flips two at most; lines that
+    # merely share a common phrase differ in about half of them.
+    flip = lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int")))
+    bits = F.reduce(F.split("line", BLANKS), F.lit(0).cast("long"), flip)
+    keyed = word_segments(lines.select("line_id", "line", "settled", bits.alias("bits")))
+    asked = keyed.select("key", "settled", F.struct("size", "line_id", "bits").alias("a"))
+    owned = keyed.filter("own").select("key", "settled", F.struct("size", "line_id", "bits").alias("b"))
+    pairs = (asked.filter("not settled").join(owned.drop("settled"), "key").select("a", "b")
+             .union(asked.filter("settled").join(owned.filter("not settled").drop("settled"), "key").select("a", "b")))
+    alike = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2 * allowed_changes(F.col("b.size"))
+    return pairs.filter((F.col("a") > F.col("b")) & alike).select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b"))
+
+
+def like_first(lines: DataFrame) -> DataFrame:
+    """``line_id`` of lines near the first one that has a segment of theirs.
+    Most of a large family of near lines is found so, without its pairs."""
+    own = word_segments(lines.select("line_id", "line", "first")).filter("own").select("key", "first", "line_id")
+    heads = (own.groupBy("key").agg(F.min(F.struct("first", "line_id")).alias("head"), F.count(F.lit(1)).alias("n"))
+             .filter("n > 1").select("key", F.col("head.line_id").alias("head")))
+    pairs = own.join(heads, "key").filter("line_id <> head").select("line_id", "head").distinct()
+    heads = lines.select(F.col("line_id").alias("head"), F.col("line").alias("head_line"))
+    return (pairs.join(lines.select("line_id", "line"), "line_id").join(heads, "head")
+            .filter(within_changes(F.col("line"), F.col("head_line"))).select("line_id").distinct())
+
+
 def lookups(max_edits: int) -> Column:
     """What to look up for each line: a ``segment`` of lines that are
     ``shorter`` by so many characters, ``shift`` characters from its place."""
@@ -132,7 +235,11 @@ def lookups(max_edits: int) -> Column:
 
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Pairs (``earlier``, ``later``) of the ``line_id`` values of ``lines``
-    (``line_id``, ``first``, ``line``; distinct) that are near."""
+    (``line_id``, ``first``, ``line``; distinct) that are near, by character
+    edits or by changed words.  Two lines that are both ``settled`` (a column
+    that may be missing) are not compared by words."""
+    if "settled" not in lines.columns:
+        lines = lines.withColumn("settled", F.lit(False))
     size = F.char_length("line")
     looked = (lines.filter(size >= min_chars)
               .select("line_id", "line", size.alias("size"), F.explode(lookups(max_edits)).alias("at")))
@@ -148,12 +255,15 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
     asked = keyed.select("key", "shorter", F.col("line_id").alias("a"))
     owned = keyed.filter("own").select("key", F.col("line_id").alias("b"))
     candidates = (asked.join(owned, "key").filter((F.col("shorter") > 0) & (F.col("a") != F.col("b")) | (F.col("a") < F.col("b")))
-                  .select("a", "b").distinct())
+                  .select("a", "b"))
+    reworded = reworded_candidates(lines.filter(size >= min_chars))
+    candidates = candidates.union(reworded).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     candidates = materialize(candidates, "near-lines")
     text = lambda side: lines.select(F.col("line_id").alias(side), F.col("first").alias(f"first_{side}"),
                                      F.col("line").alias(f"line_{side}"))
     pairs = candidates.join(text("a"), "a").join(text("b"), "b")
-    pairs = pairs.filter(within_edits(F.col("line_a"), F.col("line_b"), max_edits))
+    line_a, line_b = F.col("line_a"), F.col("line_b")
+    pairs = pairs.filter(F.when(within_edits(line_a, line_b, max_edits), True).otherwise(within_changes(line_a, line_b)))
     a_first = F.col("first_a") < F.col("first_b")
     return pairs.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("earlier"),
                         F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("later"))
@@ -172,7 +282,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         (F.col("rank").cast(PLACE) * F.lit(2**32) + F.col("number")).cast(PLACE).alias("place"))
     lines = materialize(split.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
                         .select(F.xxhash64("line").alias("line_id"), "first", "line", "n"), "lines")
-    late = near_lines(lines, max_edits, min_chars).select(F.col("later").alias("line_id")).distinct()
+    settled = materialize(like_first(lines.filter(F.char_length("line") >= min_chars)).withColumn("found", F.lit(True)), "like-first")
+    marked = lines.join(settled, "line_id", "left").withColumn("settled", F.col("found").isNotNull())
+    marked = materialize(marked.select("line_id", "first", "line", "settled"), "marked-lines")
+    late = near_lines(marked, max_edits, min_chars).select(F.col("later").alias("line_id"))
+    late = late.union(settled.select("line_id")).distinct()
     late = materialize(late.withColumn("late", F.lit(True)), "late-lines")
     # Only lines that occur again or are near an earlier one have anything to lose.
     losing = lines.join(late, "line_id", "left").filter("n > 1 or late").select("line_id", "first", "late")
