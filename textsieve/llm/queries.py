@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.llm import (
+    alignment,
     language_id,
     language_model,
     line_dedup,
     mixing,
     passages,
     pieces,
+    sharding,
     simhash,
     vector_search,
 )
@@ -107,3 +109,19 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words or more that repeat an earlier document's."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return passages.repeated_passages(docs).withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
+
+
+def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common the pairs of
+    tokens are that cover the same bytes.  Groups are kept as their hash."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.align(docs, alignment.load_tokenizers(), kept=digest)[0]
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """All documents in shards of nearly equal size."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return sharding.shard_records(docs, shards).select(
+        "doc_id", F.col("record_size").alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
