@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from textsieve import schemas
 from textsieve.operators.outputs import conform, with_wrong_columns
+from textsieve.sources import versions
 from textsieve.storage import materialize
 
 
@@ -102,22 +103,18 @@ def read_outputs(spark: SparkSession, path: str, schema: T.StructType = schemas.
 def load_table(spark: SparkSession, df: DataFrame, table: str, database: str | None = None,
                write_mode: str = "overwrite", partition_field: str | None = "crawl_date",
                location: str | None = None) -> DataFrame:
-    """Load ``df`` into a catalog table, creating its database if missing.
-    ``overwrite`` replaces all rows, ``append`` adds rows; partitioned by
-    ``partition_field`` unless it is empty; the table lies at ``location``, by
-    default in a fresh folder of the warehouse, so files that a stopped load
-    left behind are never in the way.  Returns the table's row count."""
-    name = table if database is None else f"{database}.{table}"
+    """Load ``df`` into a versioned catalog table, creating its database if
+    missing.  ``overwrite`` replaces all rows, ``append`` adds rows; partitioned
+    by ``partition_field`` unless it is empty; rows lie in fresh folders under
+    ``location``, by default in the warehouse, so files that a stopped load left
+    behind are never in the way.  Returns the table's row count."""
+    name = versions.qualified(table, database)
     if database is not None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    if location is None and (write_mode == "overwrite" or not spark.catalog.tableExists(name)):
-        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table}-{uuid.uuid4().hex}"
-    writer = conform(df, schemas.FINAL_DOCS).write.mode(write_mode).format("parquet")
-    if partition_field:
-        writer = writer.partitionBy(partition_field)
-    if location is not None:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
+    if write_mode == "append" and spark.catalog.tableExists(name):
+        versions.append(spark, df, name)
+    else:
+        versions.load(spark, df, name, location, partition_field)
     return spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -127,38 +124,25 @@ def read_table_rows(spark: SparkSession, table: str) -> DataFrame:
 
 def cluster_table(spark: SparkSession, df: DataFrame, table: str, location_root: str,
                   partitions: int | None = None) -> str:
-    """Rewrite ``df`` as ``table`` partitioned by ``crawl_date`` with rows of
-    each partition sorted by (domain, crawl_id), so Parquet min/max
-    statistics let a lookup skip most files.
-
-    Each version is a table of its own in a fresh folder under
-    ``location_root``; ``table`` is a view that one catalog statement switches
-    to the new version once all its partitions are there, so readers see the
-    old rows or the new ones, never a mix.  Returns the new location."""
-    version = uuid.uuid4().hex
-    location = f"{location_root.rstrip('/')}/v-{version}"
-    keys = ["crawl_date", "domain", "crawl_id"]
-    rows = conform(df, schemas.FINAL_DOCS)
-    ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
-    ranged.sortWithinPartitions(*keys).write.partitionBy("crawl_date").parquet(location)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.FINAL_DOCS.fields)
-    spark.sql(f"CREATE TABLE {table}_{version} ({cols}) USING parquet PARTITIONED BY (crawl_date) "
-              f"LOCATION '{location}'")
-    spark.catalog.recoverPartitions(f"{table}_{version}")
-    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {table}_{version}")
-    return location
+    """Make ``df`` the rows of ``table``, partitioned by ``crawl_date`` and
+    sorted by (domain, crawl_id) within each date, so Parquet min/max
+    statistics let a lookup skip most files.  Returns the new files' folder."""
+    segment = versions.write_segment(spark, df, table, location_root, True, partitions)
+    return versions.commit(spark, table, "cluster", [segment], location_root).segments[0].location
 
 
 def repair_table(spark: SparkSession, table: str, location_root: str) -> str:
-    """Repair a table written by ``cluster_table`` after faulty loads: rows
-    with wrong derived columns go to quarantine with those columns' names,
-    repeated rows become one, and the table switches to the result at once.
-    Returns the quarantine's path, a new folder under ``location_root``."""
+    """Repair a table after faulty loads: rows with wrong derived columns go to
+    quarantine with those columns' names, repeated rows become one, and the
+    table switches to the result at once.  Returns the quarantine's path, a new
+    folder under ``location_root``."""
     checked = materialize(with_wrong_columns(read_table_rows(spark, table)), "checked-rows")
     quarantine = f"{location_root.rstrip('/')}/quarantine-{uuid.uuid4().hex}"
     sound = F.size("wrong_columns") == 0
     checked.filter(~sound).write.parquet(quarantine)
-    cluster_table(spark, checked.filter(sound).drop("wrong_columns").distinct(), table, location_root)
+    rows = checked.filter(sound).drop("wrong_columns").distinct()
+    segment = versions.write_segment(spark, rows, table, location_root, clustered=True)
+    versions.commit(spark, table, "repair", [segment], location_root)
     return quarantine
 
 
