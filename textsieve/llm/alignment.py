@@ -43,8 +43,8 @@ from tokenizers import Tokenizer
 from textsieve.storage import materialize
 
 BLOCK_DOCS = 2048
-BLOCK_BYTES = 8_000_000
-CACHED_WORDS = 400_000
+BLOCK_BYTES = 4_000_000
+CACHED_WORDS = 200_000
 B_BITS = 24  # a pair is the first id, then the second in so many bits
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -100,6 +100,9 @@ class Words:
                         for i, piece in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))]
         if any(re.search(rb"[^ ] |.\n|\n.", piece, re.DOTALL) for piece in self.b_bytes):
             raise ValueError("pieces run on from words to spaces or line breaks")
+        self.a_size = np.array([len(self.a_bytes.get(i, b"")) for i in range(self.a.get_vocab_size())], np.int64)
+        self.b_size = np.array([len(piece) for piece in self.b_bytes], np.int64)
+        self.a_names, self.b_names = names(len(self.a_size), "|"), names(len(self.b_size), ";")
         self.clear()
 
     def clear(self) -> None:
@@ -114,38 +117,56 @@ class Words:
         new = [w for w in words if w not in self.index]
         if not new:
             return
-        a = [e.ids for e in self.a.encode_batch(new, add_special_tokens=False)]
+        self.index.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
+        plain = [w.encode() for w in new]
+        a = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)]
         # The model puts a space before every text; a line break needs none.
         b = [ids if w[0] == " " else ids[1:] for w, ids in zip(new, self.b.encode(
             [w[1:] if w[0] == " " else w for w in new], num_threads=1))]
-        added = [self.align(w.encode(), x, y) for w, x, y in zip(new, a, b)]
-        self.index.update((w, len(self.groups) + i) for i, w in enumerate(new))
-        self.groups += [groups for groups, _, _ in added]
-        self.counts = np.concatenate([self.counts, np.array([counts for _, counts, _ in added], np.int64)])
-        sizes = np.array([len(links) for _, _, links in added], np.int64)
-        self.first_link = np.concatenate([self.first_link, self.first_link[-1] + np.cumsum(sizes)])
-        self.links = np.concatenate([self.links, np.fromiter(chain.from_iterable(x for _, _, x in added), np.int64, sizes.sum())])
-
-    def align(self, word: bytes, a: list[int], b: list[int]) -> tuple[str, tuple, list[int]]:
-        """Groups as text, counts and linked pairs of one word."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != word or b"".join(b_parts) != word:
-            return "", (0, 0, 0, 0, 0), []
-        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        a_end, b_end = len(a_parts[0]), len(b_parts[0])
-        while i < len(a):
-            links.append(a[i] << B_BITS | b[j])
-            ends = (a_end <= b_end, b_end <= a_end)
-            if ends[0]:
-                i += 1
-                a_end += len(a_parts[i]) if i < len(a) else 0
-            if ends[1]:
-                j += 1
-                b_end += len(b_parts[j]) if j < len(b) else 0
-            if all(ends):
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                first_a, first_b = i, j
-        return ";".join(groups), (len(a), len(b), len(groups), len(links), 1), links
+        a_part, b_part = self.a_bytes.__getitem__, self.b_bytes.__getitem__
+        spelled = [b"".join(map(a_part, x)) == w == b"".join(map(b_part, y)) for w, x, y in zip(plain, a, b)]
+        if not all(spelled):
+            a, b = ([ids if ok else [] for ids, ok in zip(side, spelled)] for side in (a, b))
+        sizes = np.array([len(w) if ok else 0 for w, ok in zip(plain, spelled)], np.int64)
+        groups, counts, links = self.align(np.cumsum(sizes), a, b)
+        self.groups += groups
+        self.counts = np.concatenate([self.counts, np.column_stack([counts, spelled])])
+        self.links = np.concatenate([self.links, links])
+        self.first_link = np.concatenate([self.first_link, self.first_link[-1] + np.cumsum(counts[:, 3])])
+
+    def align(self, word_ends: np.ndarray, a: list[list[int]], b: list[list[int]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Groups as text, COUNTS and linked pairs of words that end at these
+        bytes when laid side by side."""
+        n_a, n_b = (np.array([len(ids) for ids in side], np.int64) for side in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64, n) for side, n in ((a, n_a.sum()), (b, n_b.sum())))
+        ends = np.zeros(word_ends[-1] + 1, np.uint8)
+        ends[np.cumsum(self.a_size[a])] = 1
+        ends[np.cumsum(self.b_size[b])] += 2
+        # Each stretch between two ends belongs to one token of each kind.
+        stretch = np.flatnonzero(ends)
+        a_done, b_done = np.cumsum(ends[stretch] & 1, dtype=np.int64), np.cumsum(ends[stretch] >> 1, dtype=np.int64)
+        links = a[a_done - (ends[stretch] & 1)] << B_BITS | b[b_done - (ends[stretch] >> 1)]
+        shared = ends[stretch] == 3
+        a_to, b_to = a_done[shared], b_done[shared]  # tokens up to the end of each group
+        n_links, n_groups = (np.diff(np.searchsorted(x, word_ends, "right"), prepend=0) for x in (stretch, stretch[shared]))
+
+        # Write each group's first ids, then its second ones.
+        a_of, b_of = np.diff(a_to, prepend=0), np.diff(b_to, prepend=0)
+        written = np.empty(len(a) + len(b), object)
+        last = np.zeros(len(a), np.int64)
+        last[a_to - 1] = 1
+        written[np.arange(len(a)) + np.repeat(b_to - b_of, a_of)] = self.a_names[last, a]
+        last = np.zeros(len(b), np.int64)
+        last[b_to - 1] = 1
+        written[np.arange(len(b)) + np.repeat(a_to, b_of)] = self.b_names[last, b]
+        written, ends = written.tolist(), np.cumsum(n_a + n_b).tolist()
+        groups = ["".join(written[start:end]) for start, end in zip([0, *ends], ends)]
+        return groups, np.column_stack([n_a, n_b, n_groups, n_links]), links
+
+
+def names(size: int, after: str) -> np.ndarray:
+    """Each id followed by a comma, and by what comes after the last one."""
+    return np.array([[f"{i}{mark}" for i in range(size)] for mark in (",", after)], object)
 
 
 IN_WORKER: dict[int, Words] = {}
@@ -201,7 +222,7 @@ def index_block(words: Words, texts: list[str]) -> tuple[list[str], np.ndarray,
     whole = (counts[:, 4] == sizes) & (sizes > 0)
     counts = counts[:, :4] * whole[:, None]
     numbers = word.tolist()
-    groups = [";".join(map(words.groups.__getitem__, numbers[e - n:e])) if ok else ""
+    groups = ["".join(map(words.groups.__getitem__, numbers[e - n:e]))[:-1] if ok else ""
               for e, n, ok in zip(ends.tolist(), sizes.tolist(), whole.tolist())]
 
     doc = np.repeat(np.arange(len(texts)), sizes)
@@ -307,7 +328,7 @@ def align(docs: DataFrame, tokenizers: TokenizerPair, text_col: str = "text",
     index = materialize(found.select("block", "doc", "record", kept, *COUNTS, "pair", "plane", "bits"), "token-pairs")
     planes = index.filter("pair is not null").select("block", "pair", "plane", "bits")
     pairs = materialize(pair_counts(planes), "pair-counts")
-    counted = planes.join(pairs.select("pair", "n_links", "best"), "pair").select(
+    counted = planes.join(pairs.select("pair", "n_links", "best").hint("merge"), "pair").select(
         "block", "bits", worth(F.col("plane")).alias("worth"), "n_links", "best")
     scores = counted.groupBy("block").applyInArrow(score_block, "block bigint, doc bigint, count_sum bigint, n_best bigint")
     aligned = index.filter("doc is not null").drop("pair", "plane", "bits").join(scores, ["block", "doc"], "left")
