@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from textsieve.config import COMPAT, DedupProfile
 from textsieve.functions import text as tx
+from textsieve.operators import classes as cs
 from textsieve.operators import clean as cl
 from textsieve.operators import exact as ex
 from textsieve.operators import features as fe
@@ -122,15 +123,30 @@ class DedupRun:
         return materialize(cands, "candidates")
 
     @cached_property
-    def pairs(self) -> DataFrame:
-        """Near-duplicate pairs: LSH candidates checked on feature sets, or,
-        with ``pair_search="exact"``, the exact prefix-filter search."""
+    def classes(self) -> DataFrame:
+        """The class of each document: those with the same feature set."""
+        return materialize(cs.feature_classes(self.features), "feature-classes")
+
+    @cached_property
+    def class_pairs(self) -> DataFrame:
+        """Near-duplicate pairs of classes, named by their first documents: LSH
+        candidates checked on feature sets, or, with ``pair_search="exact"``,
+        the exact prefix-filter search."""
         p = self.profile
+        firsts = self.classes.filter("doc_id = class_id").select("doc_id")
+        sets = self.features.join(firsts, "doc_id", "left_semi")
         if p.pair_search == "exact":
-            found = sim.exact_similar_pairs(self.features, p.max_distance, p.tile_rows)
-            return materialize(found, "pairs")
-        checked = sim.jaccard_check(self.candidates, self.features, "features", p.max_distance)
-        return materialize(checked, "pairs")
+            found = sim.exact_similar_pairs(sets, p.max_distance, p.tile_rows)
+            return materialize(found, "class-pairs")
+        signatures = self.signatures.join(firsts, "doc_id", "left_semi")
+        candidates = sim.lsh_candidates(signatures, p.bands, p.rows_per_band, p.tile_rows, 1.0 - p.max_distance)
+        checked = sim.jaccard_check(materialize(candidates, "candidates"), sets, "features", p.max_distance)
+        return materialize(checked, "class-pairs")
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """All near-duplicate pairs, for the reports that list or count them."""
+        return materialize(cs.all_pairs(self.classes, self.class_pairs, self.profile.tile_rows), "pairs")
 
     @cached_property
     def described(self) -> DataFrame:
@@ -138,12 +154,13 @@ class DedupRun:
 
     @cached_property
     def best(self) -> DataFrame:
-        plain = rs.describe_pairs(self.pairs, self.capped, with_previews=False)
-        return materialize(rs.best_match(plain), "best-matches")
+        """Each removed document's best earlier match, found without its other pairs."""
+        best = materialize(cs.best_pairs(self.classes, self.class_pairs, self.capped), "best-pairs")
+        return materialize(rs.describe_pairs(best, self.capped, with_previews=False), "best-matches")
 
     @cached_property
     def duplicate_ids(self) -> DataFrame:
-        return rs.duplicate_ids(self.pairs)
+        return rs.duplicate_ids(self.best)
 
     @cached_property
     def kept(self) -> DataFrame:
