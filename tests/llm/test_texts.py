@@ -1,13 +1,25 @@
 """Mixing, languages, scores, fingerprints, pieces, vectors and archives."""
 
 import gzip
+import io
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from textsieve.llm import archives, language_id, language_model, mixing, pieces, queries, vector_search, winnowing
+from textsieve.llm import (
+    archives,
+    language_id,
+    language_model,
+    line_dedup,
+    mixing,
+    pieces,
+    queries,
+    simhash,
+    vector_search,
+    winnowing,
+)
 
 
 def text(rng, letters, n):
@@ -183,3 +195,40 @@ def test_archives_of_both_versions_convert(spark, tmp_path):
 
 def archives_id(record):
     return int(bytes(record.head).split(b"X-Page-Id: ")[1].split(b"\r\n")[0])
+
+
+def test_column_names_never_clash(spark):
+    docs = spark.createDataFrame([(i, "some words of text\n" + "w " * i, "en") for i in range(6)], "_id long, whole string, _found string")
+    docs = docs.selectExpr("*", "1 as _left", "2 as _text_hash", "3 as _group", "4 as column_0", "5 as last")
+    names = docs.columns
+    assert mixing.draw(docs, [mixing.Level("_found")], id_col="_id", text_col="whole").columns == [*names, "epoch"]
+    assert line_dedup.remove_repeated_lines(docs, "_id", "whole").columns == names
+    kept = simhash.keep_one_per_group(docs, "_id", "whole")
+    assert kept.columns == names and kept.count() >= 1
+    model = language_id.fit_language_model(docs, "whole", "_found", "_id")
+    assert language_id.identify_language(docs, model, "whole").columns == [*names, "lang_pred", "score", "rejected"]
+
+
+def test_no_learned_language_rejects_nothing(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    found = language_id.identify_language(docs, language_id.fit_language_model(docs)).collect()
+    assert [(r.lang_pred, r.rejected) for r in found] == [("und", False)] * 2
+
+
+def test_word_index_is_that_of_its_list():
+    for i in range(50):
+        assert language_model.known_index([b"%d" % i, b"x"]) == {b"%d" % i: 0, b"x": 1}
+
+
+def test_imperfect_archives_lose_no_other_capture():
+    """An archive made up for the test."""
+    body = b"HTTP/1.0 200 OK\r\n\r\nhello"
+    line = b"http://a.example/%s 192.0.2.1 20010203040506 %s %s\n"
+    arc = b"filedesc://x.arc 0.0.0.0 20010101000000 text/plain 6\n1 0 x\n\n"
+    arc += line % (b"1", b"text/html", b"unknown") + body + b"\n"
+    arc += line % (b"a b", b"text/html; charset=utf-8", b"%d" % len(body)) + body + b"\n" + line % (b"3", b"-", b"%d" % len(body)) + body
+    found = list(archives.arc_records(io.BytesIO(arc)))
+    assert [(r["url"][-3:], r["ip"], r["date"][:4], r["mime"], r["payload"]) for r in found] == [
+        ("a b", "192.0.2.1", "2001", "text/html; charset=utf-8", b"hello"), ("e/3", "192.0.2.1", "2001", "-", b"hello")]
+    warc = b"WARC/1.0\r\nWARC-Type: x\r\n\r\nWARC/1.0\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
+    assert [r["payload"] for r in archives.warc_records(io.BytesIO(warc))] == [b"hi"]

@@ -15,7 +15,8 @@ records that name it and do not store the payload again.
 Defined results: an ARC date that is no valid time becomes 1970-01-01; a
 capture without an HTTP head is a ``resource`` whose whole body is payload and
 is never made a revisit; a file cut off inside a record yields the records
-before it.
+before it; lines that are no header, such as one without a length, are passed
+over up to the next header.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import datetime
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -36,6 +38,7 @@ from textsieve.storage import materialize
 
 RECORDS_PER_FILE = 2000
 RECORDS_PER_BATCH = 64
+ARC_HEADER = re.compile(r"(.*?) ([0-9A-Fa-f]*[.:][0-9A-Fa-f.:]*|-) (\S+) (.*)")
 RECORD_END = "\r\n\r\n"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
@@ -71,21 +74,27 @@ def iso_time(arc_date: str) -> str:
         return "1970-01-01T00:00:00Z"
 
 
+def header_values(line: str, n: int) -> list[str]:
+    """The ``n`` values of an ARC header line; none if the line is no header.
+    URL and content type may hold spaces; address and date lie between them."""
+    start, *rest = line.rsplit(" ", n - 4)
+    found = ARC_HEADER.fullmatch(start)
+    return [*found.groups(), *rest] if found and len(rest) == n - 4 and rest[-1].isdecimal() else []
+
+
 def arc_records(file: io.BufferedIOBase) -> Iterator[dict]:
     """The captures of one ARC file, read record by record."""
     fields: list[str] = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
     while line := file.readline():
-        if not line.strip():
+        values = header_values(line.rstrip(b"\r\n").decode("utf-8", "replace"), len(fields))
+        if not values:
             continue
-        # Only the URL can hold spaces, and it comes first.
-        values = line.rstrip(b"\r\n").decode("utf-8", "replace").rsplit(" ", len(fields) - 1)
-        if len(values) < 5 or not values[-1].isdigit():
-            return
         body = file.read(int(values[-1]))
         if len(body) < int(values[-1]):
             return
         if values[0].startswith("filedesc://"):
-            fields = body.decode("utf-8", "replace").split("\n")[1].split()
+            named = body.decode("utf-8", "replace").split("\n")[1:2]
+            fields = named[0].split() if named and len(named[0].split()) >= 5 else fields
             continue
         record = dict(zip(fields, values))
         head, payload = split_http(body)
@@ -105,7 +114,10 @@ def warc_records(file: io.BufferedIOBase) -> Iterator[dict]:
         while (line := file.readline()) not in (b"\r\n", b"\n", b""):
             name, _, value = line.decode("utf-8", "replace").partition(":")
             headers[name] = value.strip()
-        length = int(headers["Content-Length"])
+        length = next((v for name, v in headers.items() if name.lower() == "content-length"), "")
+        if not length.isdecimal():
+            continue
+        length = int(length)
         block = file.read(length)
         if len(block) < length:
             return

@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsieve.llm.columns import numbered
+
 UNKNOWN = "und"
 NGRAMS = (2, 3, 4)
 BUCKETS = 1 << 15
@@ -143,7 +145,8 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
 
 
 def predict(text: Column | str, model: LanguageModel) -> Column:
-    """Struct of ``lang``, ``score`` (0 to 1) and ``rejected`` for a text."""
+    """Struct of ``lang``, ``score`` (0 to 1) and ``rejected`` for a text.  A
+    model that learned no language tells nothing, so it rejects nothing."""
 
     @F.arrow_udf("struct<lang string, score double>")
     def of_texts(texts: pa.Array) -> pa.Array:
@@ -169,12 +172,12 @@ def predict(text: Column | str, model: LanguageModel) -> Column:
     readable = F.when(text.rlike(r"\p{L}"), text.cast("binary"))
     found = of_texts(readable)
     return F.struct(found["lang"].alias("lang"), found["score"].alias("score"),
-                    ((found["lang"] == UNKNOWN) | (found["score"] < model.min_score)).alias("rejected"))
+                    (F.lit(bool(model.labels)) & ((found["lang"] == UNKNOWN) | (found["score"] < model.min_score))).alias("rejected"))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` plus ``lang_pred``, ``score`` and ``rejected``."""
-    added = ("lang_pred", "score", "rejected", "_found")
-    return (docs.select(*[c for c in docs.columns if c not in added], predict(text_col, model).alias("_found"))
-            .select("*", F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"),
-                    F.col("_found.rejected").alias("rejected")).drop("_found"))
+    rows, name = numbered(docs)
+    kept = [F.col(name(c)).alias(c) for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
+    return rows.withColumn("found", predict(name(text_col), model)).select(
+        *kept, F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsieve.llm.columns import numbered
 from textsieve.storage import materialize
 
 MAX_EDITS = 1
@@ -306,10 +307,14 @@ def with_repeated_lines(docs: DataFrame, id_col: str, text_col: str, **options)
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` without repeated lines, and without the documents that have
     nothing else."""
+    names = docs.columns
+    docs, name = numbered(docs)
+    id_col, text_col = name(id_col), name(text_col)
     lines = F.split(text_col, "\n")
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated"))
     kept = F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
     marked = with_repeated_lines(docs, id_col, text_col, **options)
     text = F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(kept)
     cut = marked.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns], "_repeated")
-    return cut.filter(F.col("_repeated").isNull() | (F.trim(F.translate(text_col, "\n\r\t", "   ")) != "")).drop("_repeated")
+    left = cut.filter(F.col("_repeated").isNull() | (F.trim(F.translate(text_col, "\n\r\t", "   ")) != ""))
+    return left.drop("_repeated").toDF(*names)

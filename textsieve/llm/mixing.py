@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsieve.llm.columns import numbered
 from textsieve.storage import materialize
 
 CUT_BITS = 16
@@ -76,7 +77,10 @@ def draw(docs: DataFrame, levels: list[Level], budget_share: float = 1.0, epochs
     """``docs`` in the target mix, plus ``epoch`` (from 0): a row comes once
     for each epoch that takes it.  The budget is ``budget_share`` of all
     tokens of ``docs``."""
-    path = F.array(*[F.col(level.column).cast("string") for level in levels])
+    names = docs.columns
+    docs, name = numbered(docs)
+    id_col, text_col = name(id_col), name(text_col)
+    path = F.array(*[F.col(name(level.column)).cast("string") for level in levels])
     tokens = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     slim = materialize(docs.select(path.alias("path"), F.col(id_col).alias("id"), tokens.alias("tokens")), "tokens")
     supply = materialize(slim.groupBy("path").agg(F.sum("tokens").alias("tokens")).filter("tokens > 0"), "supply")
@@ -104,6 +108,6 @@ def draw(docs: DataFrame, levels: list[Level], budget_share: float = 1.0, epochs
     group = F.shiftright(F.col("_turn"), 64 - CUT_BITS)
     partly = (group < F.col("_group")) | (group == F.col("_group")) & F.coalesce(F.col("_turn") <= F.col("_last"), F.lit(False))
     times = F.col("whole") + F.when((F.col("_left") > 0) & partly, 1).otherwise(0)
-    kept = [c for c in docs.columns if c != "epoch"]
+    kept = [F.col(name(c)).alias(c) for c in names if c != "epoch"]
     return placed.withColumn("_times", times).filter("_times > 0").select(
         *kept, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch"))

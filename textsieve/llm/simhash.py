@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsieve.llm.columns import numbered
 from textsieve.llm.components import connected_components
 from textsieve.storage import materialize
 
@@ -125,6 +126,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with one row of each group of near duplicates: the one of
     smallest id (rows without an id last, then least text hash).  Of rows
     equal in id and text one stays."""
+    names = docs.columns
+    docs, name = numbered(docs)
+    id_col, text_col = name(id_col), name(text_col)
     groups = group_near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
     order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("text_hash").alias("text_hash"))
     kept = groups.groupBy("group").agg(F.min(order).alias("_kept")).select(
@@ -132,4 +136,4 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     chosen = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id"))
                        & (F.xxhash64(text_col) == F.col("_text_hash")), "left_semi")
     first = Window.partitionBy(id_col, F.xxhash64(text_col)).orderBy(F.lit(0))
-    return chosen.withColumn("_copy", F.row_number().over(first)).filter("_copy = 1").drop("_copy")
+    return chosen.withColumn("_copy", F.row_number().over(first)).filter("_copy = 1").drop("_copy").toDF(*names)
