@@ -35,6 +35,7 @@ CASES = [
     ("dashboard_top_domains", jobs.dashboard_top_domains, ref.DASHBOARD_TOP_DOMAINS),
     ("dashboard_docs_by_date", jobs.dashboard_docs_by_date, ref.DASHBOARD_DOCS_BY_DATE),
     ("dashboard_summary", jobs.dashboard_summary, ref.DASHBOARD_SUMMARY),
+    ("refresh_dashboard", jobs.refresh_dashboard, ref.REFRESHED_DASHBOARD),
     ("crawl_overlap", jobs.crawl_overlap, ref.CRAWL_OVERLAP),
     ("preview_published_docs", jobs.preview_published_docs, ref.PREVIEW_PUBLISHED_DOCS),
     ("write_crawl_outputs", jobs.write_crawl_outputs, ref.PUBLISHED_ROWS_OF_2026_09),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.functions import text as tx
+from textsieve.operators.exact import text_key
 
 # Lower edges of the reported similarity bands, highest first; everything
 # below the last edge is reported in the lowest band.
@@ -144,8 +145,9 @@ def crawl_overlap(published: DataFrame) -> DataFrame:
 
     The earliest crawl per text is a partial aggregation, so a text repeated
     across a third of the table collapses map-side before the shuffle."""
-    first = published.groupBy("text_norm").agg(F.min("crawl_id").alias("first_crawl_id"))
-    later = published.join(first, "text_norm").where(F.col("crawl_id") > F.col("first_crawl_id"))
+    keyed = published.select("crawl_id", "doc_id", "source_file", "domain", "url", text_key())
+    first = keyed.groupBy("_key").agg(F.min("crawl_id").alias("first_crawl_id"))
+    later = keyed.join(first, "_key").where(F.col("crawl_id") > F.col("first_crawl_id"))
     return later.select("crawl_id", "doc_id", "source_file", "domain", "url", "first_crawl_id")
 
 

@@ -77,13 +77,6 @@ def jaccard_check(candidates: DataFrame, sets: DataFrame, set_col: str,
     )
 
 
-def near_duplicate_pairs(features: DataFrame, signatures: DataFrame, bands: int, rows: int,
-                         max_distance: float, tile_rows: int = 2000) -> DataFrame:
-    """LSH candidates checked by exact Jaccard distance on feature sets."""
-    cands = lsh_candidates(signatures, bands, rows, tile_rows)
-    return jaccard_check(cands, features, "features", max_distance)
-
-
 def prefix_length(n: F.Column, min_similarity: float) -> F.Column:
     """Prefix a set of size n must keep so that any set with Jaccard
     similarity >= t shares a prefix element: n - ceil(t * n) + 1.  The small

@@ -8,6 +8,8 @@ tables and composes the library's operators.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from textsieve.operators import reports as rp
 from textsieve.operators import similarity as sim
 from textsieve import schemas
 from textsieve.plans import crawl as crawl_plan
+from textsieve.plans import dashboard
 from textsieve.plans.dedup import DedupRun
 from textsieve.sources import jsonl, tables
 from textsieve.sources import manifest as mf
@@ -188,7 +191,7 @@ def exact_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """LSH candidates confirmed by Jaccard distance on feature sets."""
+    """Near-duplicate pairs by Jaccard distance on feature sets."""
     return _run(spark, data_dir).pairs
 
 
@@ -437,6 +440,18 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.summary_stats(_published(spark, data_dir))
 
 
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's figures after each crawl, the crawls being published one
+    after the other; each reads that crawl's rows only."""
+    published, path = _published(spark, data_dir), scratch_path(spark, "dashboard")
+    steps = []
+    for (crawl_id,) in sorted(published.select("crawl_id").distinct().collect()):
+        dashboard.add_crawl(published.filter(F.col("crawl_id") == crawl_id), crawl_id, path)
+        found = dashboard.figures(spark, path).select(F.lit(crawl_id).alias("crawl_id"), "*")
+        steps.append(materialize(found, "figures"))
+    return reduce(DataFrame.unionByName, steps)
+
+
 PREVIEW_ORDER = ["crawl_date", "source_file", "url", "crawl_id", "doc_id", "text_len"]
 
 

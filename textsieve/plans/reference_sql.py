@@ -333,3 +333,23 @@ FROM published_docs p
 JOIN (SELECT text_norm, min(crawl_id) AS first_crawl_id FROM published_docs GROUP BY text_norm) f
   USING (text_norm)
 WHERE p.crawl_id > f.first_crawl_id"""
+
+REFRESHED_DASHBOARD = """
+WITH published AS (
+  SELECT upto, p.* FROM (SELECT DISTINCT crawl_id AS upto FROM published_docs) JOIN published_docs p ON p.crawl_id <= upto
+), headline AS (
+  SELECT upto, count(*)::DOUBLE AS total_docs, count(DISTINCT domain)::DOUBLE AS unique_domains,
+         count(DISTINCT crawl_date)::DOUBLE AS crawl_dates, avg(text_len) AS avg_text_length
+  FROM published GROUP BY upto
+), domains AS (
+  SELECT upto, domain, count(*)::DOUBLE AS n FROM published WHERE domain IS NOT NULL GROUP BY upto, domain
+)
+SELECT upto AS crawl_id, 'summary' AS section, 'total_docs' AS item, total_docs AS value FROM headline
+UNION ALL SELECT upto, 'summary', 'unique_domains', unique_domains FROM headline
+UNION ALL SELECT upto, 'summary', 'crawl_dates', crawl_dates FROM headline
+UNION ALL SELECT upto, 'summary', 'avg_text_length', avg_text_length FROM headline
+UNION ALL SELECT upto, 'top_domain', domain, n FROM domains
+  QUALIFY row_number() OVER (PARTITION BY upto ORDER BY n DESC, domain) <= 15
+UNION ALL SELECT upto, 'date', strftime(crawl_date, '%Y-%m-%d'), count(*)::DOUBLE FROM published
+  WHERE crawl_date IS NOT NULL GROUP BY upto, crawl_date
+"""

@@ -44,7 +44,7 @@ def write_partitioned(final: DataFrame, path: str, mode: str = "overwrite") -> N
     conform(final, schemas.FINAL_DOCS).write.mode(mode).partitionBy("crawl_date").parquet(path)
 
 
-def _parquet_files(spark: SparkSession, path: str) -> tuple[list[str], bool]:
+def parquet_files(spark: SparkSession, path: str) -> tuple[list[str], bool]:
     """Qualified paths of the ``.parquet`` files under ``path`` (a listing of
     file names only, as Spark's own file index does), and whether a
     committed-job marker is there (an existing dataset, perhaps empty)."""
@@ -82,7 +82,7 @@ def read_outputs(spark: SparkSession, path: str, schema: T.StructType = schemas.
     the folder name.  No Parquet file under the prefix is an error, except
     for a committed dataset with no rows (a partitioned write of no rows
     leaves only its commit marker), which reads as typed empty rows."""
-    files, committed = _parquet_files(spark, path)
+    files, committed = parquet_files(spark, path)
     if not files and committed:
         return spark.createDataFrame([], schema)
     if not files:
