@@ -9,7 +9,7 @@ costs n rows that way, where its pairs would be n(n - 1)/2.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.operators.pairs import pairs_in_groups
@@ -17,11 +17,17 @@ from textsieve.operators.pairs import pairs_in_groups
 BLOCK_IDS = 4096
 
 
+def set_key(features: str = "features") -> Column:
+    """What stands for a feature set as a key: two hashes, the second seeded
+    by the value in front."""
+    return F.concat_ws(":", F.xxhash64(features), F.xxhash64(F.lit(1), features))
+
+
 def feature_classes(features: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the least id with the same ``features``."""
-    keyed = features.select("doc_id", F.xxhash64("features").alias("_h"), F.xxhash64("features", F.lit(1)).alias("_g"))
-    firsts = keyed.groupBy("_h", "_g").agg(F.min("doc_id").alias("class_id"))
-    return keyed.join(firsts, ["_h", "_g"]).select("doc_id", "class_id")
+    keyed = features.select("doc_id", set_key().alias("_set"))
+    firsts = keyed.groupBy("_set").agg(F.min("doc_id").alias("class_id"))
+    return keyed.join(firsts, "_set").select("doc_id", "class_id")
 
 
 def all_pairs(classes: DataFrame, class_pairs: DataFrame, tile_rows: int = 2000) -> DataFrame:

@@ -147,7 +147,7 @@ def read_wet_files(spark: SparkSession, root: str, suffix: str = WET_SUFFIX,
     return records_from_chunks(spark, chunks, root)
 
 
-def records_from_chunks(spark: SparkSession, chunks: DataFrame, root: str) -> DataFrame:
+def records_from_chunks(spark: SparkSession, chunks: DataFrame, root: str, with_arrival: bool = False) -> DataFrame:
     """Record rows from text chunks read with ``wet_text_reader``.
 
     A gzip file is read whole by one task, so its chunks carry consecutive
@@ -156,11 +156,15 @@ def records_from_chunks(spark: SparkSession, chunks: DataFrame, root: str) -> Da
     split further, and records are numbered with a blocked prefix sum, so no
     step gathers a whole file into one task after the read.  The chunks are
     written once with their ids; decompressing an archive is the costly part,
-    and everything after works from that table."""
+    and everything after works from that table.  ``with_arrival`` adds
+    ``arrived``, the file's modification time."""
+    arrival = [F.col("_metadata.file_modification_time").alias("arrived")] if with_arrival else []
+    carried = ["arrived"] if with_arrival else []
     raw = materialize(chunks.select(
         _valid_utf8(F.col("value")).alias("value"),
         F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_mid"),
+        *arrival,
     ), "wet-chunks")
     ends = raw.groupBy("_path").agg(F.min("_mid").alias("_first"), F.max("_mid").alias("_last"))
     located = raw.join(ends, "_path").withColumn("_chunk", F.col("_mid") - F.col("_first"))
@@ -168,17 +172,18 @@ def records_from_chunks(spark: SparkSession, chunks: DataFrame, root: str) -> Da
     # marker; both are put back, so a blank line before a marker is kept.
     text = F.concat(F.when(F.col("_chunk") == 0, "").otherwise(wf.RECORD_MARKER), F.col("value"),
                     F.when(F.col("_mid") == F.col("_last"), "").otherwise("\n"))
-    pieces = located.select("_path", "_chunk", wf.split_at_markers(text).alias("_pieces")).withColumn(
+    pieces = located.select("_path", "_chunk", *carried, wf.split_at_markers(text).alias("_pieces")).withColumn(
         "_n", F.size("_pieces").cast("long"))
     counted = prefix_sum_in_groups(pieces, ["_path"], "_chunk", "_n", "_before")
     rel = relative_to(spark, root, F.col("_path"))
-    exploded = counted.select(rel.alias("source_path"), "_before",
+    exploded = counted.select(rel.alias("source_path"), "_before", *carried,
                               F.posexplode("_pieces").alias("_pos", "record"))
     return exploded.select(
         "source_path",
         base_name("source_path").alias("source_file"),
         (F.col("_before") + F.col("_pos")).cast("long").alias("record_no"),
         "record",
+        *carried,
     )
 
 
@@ -222,12 +227,14 @@ def keep_conversions(parsed: DataFrame) -> DataFrame:
     )
 
 
-def extract_documents(records: DataFrame, min_chars: int = 200, max_chars: int = 4000) -> DataFrame:
+def extract_documents(records: DataFrame, min_chars: int = 200, max_chars: int = 4000,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw documents of split records (``split_record_rows`` or
-    ``read_wet_files`` output): conversions with a URL, bounded text."""
+    ``read_wet_files`` output): conversions with a URL, bounded text.
+    ``carry`` names further columns to keep."""
     parsed = parse_records(records, normalized=True)
     docs = bound_text(keep_conversions(parsed), "body", min_chars, max_chars)
-    return docs.select("source_path", "source_file", "record_no", "url", "text", "text_len")
+    return docs.select("source_path", "source_file", "record_no", "url", "text", "text_len", *carry)
 
 
 def cap_per_file(docs: DataFrame, max_docs: int) -> DataFrame:

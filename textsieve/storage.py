@@ -12,11 +12,15 @@ consumer read only the columns it needs.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,6 +50,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return the table read back."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if _passing.get() is not None:
+        _passing.get().append(path)
     before = spark.conf.get(DROP_SHUFFLE_FILES, None)
     spark.conf.set(DROP_SHUFFLE_FILES, "true")  # the table replaces them
     try:
@@ -58,6 +64,22 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the stages that ``materialize`` writes inside the block at its
+    end.  For work whose result is stored elsewhere by then, such as a
+    stream's batch."""
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in made:
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def relative_to(spark: SparkSession, root: str, uri: Column) -> Column:
     """Path of ``uri`` (a file URI from Spark's file metadata, URL-encoded)
     relative to ``root``, compared on the decoded path part so any scheme
