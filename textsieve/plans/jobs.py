@@ -24,6 +24,7 @@ from textsieve import schemas
 from textsieve.plans import crawl as crawl_plan
 from textsieve.plans import dashboard
 from textsieve.plans.dedup import DedupRun
+from textsieve.plans.families import duplicate_families as families_of
 from textsieve.sources import jsonl, tables
 from textsieve.sources import manifest as mf
 from textsieve.sources import wet as wetsrc
@@ -452,6 +453,11 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, steps)
 
 
+def duplicate_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the family of near copies it belongs to."""
+    return families_of(_run(spark, data_dir))
+
+
 PREVIEW_ORDER = ["crawl_date", "source_file", "url", "crawl_id", "doc_id", "text_len"]
 
 
