@@ -37,6 +37,8 @@ CASES = [
     ("dashboard_summary", jobs.dashboard_summary, ref.DASHBOARD_SUMMARY),
     ("refresh_dashboard", jobs.refresh_dashboard, ref.REFRESHED_DASHBOARD),
     ("crawl_overlap", jobs.crawl_overlap, ref.CRAWL_OVERLAP),
+    ("site_boilerplate", jobs.site_boilerplate, ref.SITE_BOILERPLATE),
+    ("remove_site_boilerplate", jobs.remove_site_boilerplate, ref.REMOVED_BOILERPLATE),
     ("preview_published_docs", jobs.preview_published_docs, ref.PREVIEW_PUBLISHED_DOCS),
     ("write_crawl_outputs", jobs.write_crawl_outputs, ref.PUBLISHED_ROWS_OF_2026_09),
     ("write_partitioned_docs", jobs.write_partitioned_docs, ref.PUBLISHED_ROWS),

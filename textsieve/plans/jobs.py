@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.config import COMPAT, SCALE, SCALE_EXACT, DedupProfile
+from textsieve.operators import boilerplate
 from textsieve.operators import clean as cl
 from textsieve.operators import exact as ex
 from textsieve.operators import features as fe
@@ -458,6 +459,16 @@ def duplicate_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return families_of(_run(spark, data_dir))
 
 
+def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that many pages of one site share, such as menus and footers."""
+    return boilerplate.site_boilerplate(_raw(spark, data_dir))
+
+
+def remove_site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw documents without the lines that their sites put on many pages."""
+    return boilerplate.remove_boilerplate(_raw(spark, data_dir))
+
+
 PREVIEW_ORDER = ["crawl_date", "source_file", "url", "crawl_id", "doc_id", "text_len"]
 
 

@@ -353,3 +353,34 @@ UNION ALL SELECT upto, 'top_domain', domain, n FROM domains
 UNION ALL SELECT upto, 'date', strftime(crawl_date, '%Y-%m-%d'), count(*)::DOUBLE FROM published
   WHERE crawl_date IS NOT NULL GROUP BY upto, crawl_date
 """
+
+_BARE = "trim(line, ' ' || chr(9) || chr(13))"
+_BOILERPLATE = f"""
+pages AS (SELECT {_DOMAIN} AS domain, url, text FROM raw_docs WHERE {_DOMAIN} <> ''),
+sites AS (SELECT domain, count(DISTINCT url) AS site_pages FROM pages GROUP BY domain),
+lines AS (SELECT domain, url, {_BARE} AS line
+          FROM (SELECT domain, url, unnest(string_split(text, chr(10))) AS line FROM pages)),
+boilerplate AS (
+  SELECT domain, line, count(DISTINCT url) AS pages, any_value(site_pages) AS site_pages
+  FROM lines JOIN sites USING (domain) WHERE line <> ''
+  GROUP BY domain, line
+  HAVING count(DISTINCT url) >= 5 AND count(DISTINCT url) >= 0.3 * any_value(site_pages))
+"""
+
+SITE_BOILERPLATE = f"WITH {_BOILERPLATE} SELECT domain, line, pages, site_pages FROM boilerplate"
+
+REMOVED_BOILERPLATE = f"""
+WITH {_BOILERPLATE},
+numbered AS (SELECT *, row_number() OVER () AS id FROM raw_docs),
+split AS (SELECT id, {_DOMAIN} AS domain, unnest(string_split(text, chr(10))) AS line,
+                 generate_subscripts(string_split(text, chr(10)), 1) AS place FROM numbered),
+kept AS (
+  SELECT id, coalesce(string_agg(s.line, chr(10) ORDER BY place) FILTER (WHERE b.line IS NULL), '') AS kept,
+         count(b.line) AS removed
+  FROM split s LEFT JOIN boilerplate b ON s.domain = b.domain AND {_BARE.replace('line', 's.line')} = b.line
+  GROUP BY id)
+SELECT source_file, url, CASE WHEN removed > 0 THEN kept ELSE text END AS text,
+       CASE WHEN removed > 0 THEN length(kept) ELSE text_len END AS text_len, record_no,
+       CAST(removed AS INTEGER) AS removed_lines
+FROM numbered JOIN kept USING (id)
+"""
