@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from textsieve.config import COMPAT, SCALE, SCALE_EXACT, DedupProfile
 from textsieve.operators import boilerplate
 from textsieve.operators import clean as cl
+from textsieve.operators import estimates
 from textsieve.operators import exact as ex
 from textsieve.operators import features as fe
 from textsieve.operators import outputs as out
@@ -469,6 +470,16 @@ def remove_site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return boilerplate.remove_boilerplate(_raw(spark, data_dir))
 
 
+def estimate_duplication(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """How much of the crawl is exact duplicates, with error bounds, from the
+    texts of a sample of its files.  A file's rows stand for its listed size."""
+    docs = _raw(spark, data_dir).withColumn("source_file", F.coalesce("source_file", F.lit("")))
+    files = docs.groupBy("source_file").agg(F.count(F.lit(1)).alias("size"))
+    drawn = materialize(estimates.draw_files(files, seed), "drawn-files")
+    clean = DedupRun(docs.join(drawn.select("source_file"), "source_file", "left_semi"), COMPAT).clean
+    return estimates.duplicate_share(clean.join(drawn, "source_file"))
+
+
 PREVIEW_ORDER = ["crawl_date", "source_file", "url", "crawl_id", "doc_id", "text_len"]
 
 
