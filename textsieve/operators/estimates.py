@@ -7,8 +7,8 @@ averages to one, however many files hold it.  No chance is under a half, which
 keeps every term between 0 and 2.
 
 The error bounds add up what each file's presence changes in the estimate.
-That is never less than the true variance on average, so the bounds are wide
-rather than narrow.
+That is never less than the true variance on average.  They assume many files:
+from a handful, they miss more often than one time in twenty.
 """
 
 from __future__ import annotations
