@@ -109,6 +109,12 @@ def test_winnowing_keeps_rightmost_minimum_and_shared_passages(spark):
     assert winnowing.with_fingerprint(table, "a").columns == table.columns
 
 
+def test_the_highest_chance_stays_with_its_node():
+    nodes = np.arange(1_000_000, 1_000_003)
+    cut = np.sort(np.r_[nodes + 0.5, nodes + 1.0])  # two edges each
+    assert pieces.drawn_edges(cut, nodes, np.full(3, 1 - 2.0**-53)).tolist() == [1, 3, 5]
+
+
 def test_pieces_are_reproducible_and_lossless(spark):
     vocabulary = pieces.load_vocabulary()
     rng = random.Random(8)
