@@ -3,8 +3,10 @@
 import gzip
 import io
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +153,24 @@ def test_segmentations_have_their_probability():
         assert drawn.count(path) / len(drawn) == pytest.approx(weights[path] / sum(weights.values()), abs=0.015)
 
 
+def test_last_text_may_fill_its_chunk():
+    lattices = pieces.Lattices(pieces.load_vocabulary())
+    for texts in (["a", "ab " * pieces.CHUNK_BYTES], [], [None]):
+        found = pieces.sampled_pieces(lattices, pa.array(texts, pa.binary()), pa.array([1] * len(texts), pa.int64()))
+        assert len(found) == len(texts)
+
+
+def test_encoding_a_batch_takes_little_more_than_its_pieces():
+    rng = random.Random(6)
+    texts = pa.array([" ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(1000)).encode() for _ in range(200)])
+    lattices = pieces.Lattices(pieces.load_vocabulary())
+    tracemalloc.start()
+    found = pieces.sampled_pieces(lattices, texts, pa.array(range(200)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 200 and most < 60_000_000
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     rng = np.random.default_rng(9)
     vectors = (rng.normal(size=(20, 16))[rng.integers(0, 20, 1500)] + 0.6 * rng.normal(size=(1500, 16))).tolist()
