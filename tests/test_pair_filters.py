@@ -26,3 +26,13 @@ def test_only_similar_sets_become_candidates(spark):
     banded = df.selectExpr("doc_id", "size(features) as n_features", "array(7L) as signature")
     candidates = pairs(sim.lsh_candidates(banded.join(sim.set_sketches(df), "doc_id"), 1, 1, 30, 0.75))
     assert similar <= candidates and len(candidates) <= len(sets) // 2
+
+
+def test_shingles_of_one_document_are_not_ranked(spark, monkeypatch):
+    written = {}
+    keep = lambda df, name: written.setdefault(name, df)
+    monkeypatch.setattr(sim, "materialize", keep)
+    sets = [(i, [1, 2, 3, *range(100 * i + 100, 100 * i + 101)]) for i in range(5)]
+    df = spark.createDataFrame(sets, "doc_id long, features array<long>")
+    assert sim.prefix_candidates(df, 0.5).count() == 10
+    assert {r.token for r in written["shared-shingles"].collect()} == {1, 2, 3}
